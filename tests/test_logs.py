@@ -7,6 +7,18 @@ from tests.conftest import check_against_sql
 
 CASES = [
     ("crowded_ip_burst_users", ["UID"]),
+    ("unified_event_log", None),
+    ("sessionize_events", None),
+    ("session_table", ["UID", "period"]),
+    ("active_users", ["UID"]),
+    ("labelled_transactions", None),
+    ("event_ip_load", None),
+    ("handset_brands", ["device2"]),
+    ("major_version_usage", ["major"]),
+    ("txn_amount_fields", None),
+    ("stacked_user_counts", ["split", "UID"]),
+    ("user_event_counts", ["UID"]),
+    ("user_txn_op_ratio", ["UID"]),
 ]
 
 
