@@ -48,12 +48,22 @@ def minute_index(day: Column, hour: Column, minute: Column) -> Column:
 
 
 def with_time_fields(df, time_col: str = "time", day_col: str = "day"):
-    """Add hour, minute, hour_period, hour_period_as and minute_index columns."""
-    hour, minute = clock_parts(F.col(time_col))
-    df = df.withColumns({"hour": hour, "minute": minute})
+    """Add hour, minute, hour_period, hour_period_as and minute_index columns.
+
+    The trimmed text and its parts are computed once, in their own columns,
+    so the derived fields reference them instead of repeating the parsing.
+    """
+    df = df.withColumn("_clock", _trimmed(F.col(time_col)))
+    df = df.withColumn("_parts", F.when(F.col("_clock").rlike(CLOCK_PATTERN),
+                                        F.split(F.col("_clock"), ":")))
+    h = F.col("_parts")[0].try_cast("int")
+    m = F.col("_parts")[1].try_cast("int")
+    sec = F.col("_parts")[2].try_cast("int")
+    valid = (h <= 23) & (m <= 59) & (sec <= 59)
+    df = df.withColumns({"hour": F.when(valid, h), "minute": F.when(valid, m)}).drop("_clock", "_parts")
     hp = day_part(F.col("hour"))
+    df = df.withColumn("hour_period", hp)
     return df.withColumns({
-        "hour_period": hp,
-        "hour_period_as": day_slot(F.col(day_col), hp).cast("int"),
+        "hour_period_as": day_slot(F.col(day_col), F.col("hour_period")).cast("int"),
         "minute_index": minute_index(F.col(day_col), F.col("hour"), F.col("minute")).cast("int"),
     })

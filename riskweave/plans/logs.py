@@ -188,21 +188,8 @@ def handset_brands(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("device2", device_brand(F.col("device2")).alias("brand"), "events"))
 
 
-def _brand_sql(col: str) -> str:
-    token = f"regexp_extract({col}, '^[^ _-]*', 0)"
-    return (f"CASE WHEN {col} IS NULL THEN 'Nan' "
-            f"WHEN starts_with({token}, 'IPHONE') THEN 'IPHONE' "
-            f"WHEN starts_with({token}, 'OPPO') THEN 'OPPO' "
-            f"WHEN starts_with({token}, 'VIVO') THEN 'VIVO' "
-            f"WHEN starts_with({token}, 'GN') THEN 'GN' "
-            f"WHEN starts_with({token}, 'MI') OR {token} = 'XIAOMI' THEN 'MI' "
-            f"WHEN {token} = 'M' OR starts_with({token}, 'MX') "
-            f"OR regexp_matches({token}, '^M[0-9]') THEN 'MEIZU' "
-            f"ELSE {token} END")
-
-
 HANDSET_BRANDS_SQL = f"""
-SELECT device2, {_brand_sql('device2')} AS brand, count(*) AS events
+SELECT device2, {Q.brand('device2')} AS brand, count(*) AS events
 FROM (SELECT device2 FROM op_train UNION ALL SELECT device2 FROM txn_train) GROUP BY device2
 """
 
@@ -215,13 +202,8 @@ def major_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
                                   F.count_distinct("UID").alias("users")))
 
 
-def _major_sql(col: str) -> str:
-    part = f"trim(split_part({col}, '.', 1))"
-    return f"CASE WHEN regexp_full_match({part}, '[0-9]+') THEN TRY_CAST({part} AS INTEGER) END"
-
-
 MAJOR_VERSION_USAGE_SQL = f"""
-SELECT {_major_sql('version')} AS major, count(*) AS events, count(DISTINCT UID) AS users
+SELECT {Q.major('version')} AS major, count(*) AS events, count(DISTINCT UID) AS users
 FROM op_train GROUP BY 1
 """
 
