@@ -7,12 +7,14 @@ functions of (seed, UID), so they do not depend on row order or layout.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskweave.operators import metrics
 from riskweave.operators.events import distinct_tags, spine
 from riskweave.operators.ranking import ranked
+from riskweave.session import scratch_path
+from riskweave.sources import sinks
 from riskweave.sources.tables import Tables
 
 
@@ -158,11 +160,9 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_weight_table(counts: DataFrame) -> DataFrame:
-    """(Tag, users) -> (Tag, users, weight); at most a handful of classes."""
-    top = counts.agg(F.max("users").alias("_top"))
-    # A one-row side: the largest class size.
-    return (counts.join(F.broadcast(top.withColumn("_k", F.lit(0))), F.lit(True))
-            .select("Tag", "users", (F.col("_top") / F.col("users")).alias("weight")))
+    """(Tag, users) -> (Tag, users, weight): one row per class, so a global window is cheap."""
+    top = F.max("users").over(Window.partitionBy())
+    return counts.select("Tag", "users", (top / F.col("users")).alias("weight"))
 
 
 CLASS_WEIGHTS_SQL = """
@@ -206,12 +206,20 @@ FROM (SELECT UID, max(Tag) AS Tag FROM tag_train WHERE UID IS NOT NULL GROUP BY
 """
 
 
-def complete_scores(spark: SparkSession, data_dir: str, default: float = 0.5) -> DataFrame:
-    """A score for every roster user: the earlier score when present, else ``default``."""
+def complete_scores(spark: SparkSession, data_dir: str, default: float = 0.5,
+                    score_file: str | None = None) -> DataFrame:
+    """A score for every roster user: the earlier score when present, else ``default``.
+
+    The scores are written as a headered ``UID,Tag`` file (by default a fresh
+    folder under the shared checkpoint folder) and returned as read back.
+    """
     t = Tables(spark, data_dir)
     prior = t.prior_scores.groupBy("UID").agg(F.max("Tag").alias("_prior"))
-    return (spine(t.score_roster).join(prior, "UID", "left")
-            .select("UID", F.coalesce("_prior", F.lit(default)).alias("Tag")))
+    scores = (spine(t.score_roster).join(prior, "UID", "left")
+              .select("UID", F.coalesce("_prior", F.lit(default)).alias("Tag")))
+    path = score_file or scratch_path(spark, "complete_scores")
+    sinks.write_scores(scores, path)
+    return sinks.read_scores(spark, path)
 
 
 COMPLETE_SCORES_SQL = """
