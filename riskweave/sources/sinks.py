@@ -40,6 +40,20 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a file (not a folder) on its file system."""
+    fs, jpath, _ = _fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; empty when it does not exist."""
+    fs, jpath, _ = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(jpath)]
+
+
 def complete_versions(spark: SparkSession, table: str) -> list[int]:
     """Version numbers of a score table whose write finished."""
     fs, root, jvm = _fs(spark, table)
