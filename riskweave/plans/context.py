@@ -91,19 +91,19 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 # --- entity context ------------------------------------------------------------------
 
-def entity_context_op(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_context_op(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user: count and variety of attribute values on the IPs, devices
     and categories the user's operations touch."""
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, population)
     out = key_context(events(t.op_train), _pairs(OP_ENTITY_KEYS, OP_CATEGORIES),
                       ["count", "nd"], spine(t.tag_train))
     return out.select("UID", "key", "column", "count_mean", "nd_mean")
 
 
-def entity_context_txn(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_context_txn(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user: count and variety of attribute values on the merchants, IPs
     and devices the user's payments touch."""
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, population)
     out = key_context(events(t.txn_train), _pairs(TXN_ENTITY_KEYS, TXN_CATEGORIES),
                       ["count", "nd"], spine(t.tag_train))
     return out.select("UID", "key", "column", "count_mean", "nd_mean")
@@ -115,26 +115,26 @@ def _sharing(rows: DataFrame, keys: list[str], users: DataFrame) -> DataFrame:
                       F.col("nd_mean").alias("users_mean"))
 
 
-def entity_sharing_op(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_sharing_op(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user: events and distinct users on the IPs, devices and categories
     of the user's operations."""
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, population)
     return _sharing(events(t.op_train), OP_ENTITY_KEYS, spine(t.tag_train))
 
 
-def entity_sharing_txn(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_sharing_txn(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user: payments and distinct users on the merchants, IPs and devices
     of the user's payments."""
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, population)
     return _sharing(events(t.txn_train), TXN_ENTITY_KEYS, spine(t.tag_train))
 
 
 # --- time context ------------------------------------------------------------------
 
-def time_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_context(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user: how busy and varied the user's session ordinals, day parts
     and day slots are across all users."""
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, population)
     users = spine(t.tag_train)
     op, txn = _sessionized_logs(t, OP_TIME_COLUMNS, TXN_TIME_COLUMNS)
     parts = [_with_log(key_context(rows, _pairs(TIME_KEYS, cols), ["count", "nd"], users), log)
@@ -142,10 +142,10 @@ def time_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(parts).select("UID", "log", "key", "column", "count_mean", "nd_mean")
 
 
-def session_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_context(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user: how many sessions and session ordinals share the user's
     days, day slots and day parts."""
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, population)
     users = spine(t.tag_train)
     op, txn = _sessionized_logs(t, [], [])
     parts = [_with_log(key_context(rows, [(k, "period") for k in SESSION_KEYS],
@@ -159,10 +159,10 @@ def _blank_slots(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.withColumns({c: F.when(~slot, F.col(c)) for c in cols})
 
 
-def entity_time_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_time_context(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user: how spread in time the activity on the user's IPs, devices
     and categories is."""
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, population)
     op, _ = _sessionized_logs(t, OP_TIME_KEYS, [])
     out = key_context(op, _pairs(OP_TIME_KEYS, TIME_MEASURES),
                       ["std", "nd", "max", "min", "sum", "mean"], spine(t.tag_train), "double")
@@ -179,10 +179,10 @@ def _numeric_rows(t: Tables) -> DataFrame:
     return txn.withColumn("bal_amt", safe_ratio(F.col("bal"), F.col("trans_amt")))
 
 
-def numeric_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_context(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user: amount and time statistics of the payments on the user's
     merchants, IPs, devices, promotions and time slots."""
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, population)
     out = key_context(_numeric_rows(t), NUMERIC_PAIRS,
                       ["count", "nd", "std", "max", "min", "sum", "mean"],
                       spine(t.tag_train), "double")
@@ -193,20 +193,20 @@ def numeric_context(spark: SparkSession, data_dir: str) -> DataFrame:
                       "min_mean", "sum_mean", "avg_mean")
 
 
-def context_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+def context_dispersion(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user: how much the numeric context statistics vary across the
     user's payments (sample std, each payment counted once)."""
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, population)
     out = key_context(_numeric_rows(t), NUMERIC_PAIRS, ["count", "nd", "std"],
                       spine(t.tag_train), "double", outer="std")
     return out.select("UID", "key", F.col("column").alias("measure"), "count_std", "nd_std",
                       "std_std")
 
 
-def null_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_context(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user: missing attribute values on the accounts, merchants,
     channels, IPs and versions the user touches."""
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, population)
     users = spine(t.tag_train)
     parts = []
     for log, rows, spec in (("txn", events(t.txn_train), TXN_NULL_PAIRS),
@@ -216,10 +216,10 @@ def null_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(parts).select("UID", "log", "key", "column", "nulls_mean")
 
 
-def context_load_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def context_load_ratio(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user: payment load versus operation load in the user's session
     ordinals and day slots (mean channel count over mean mode count)."""
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, population)
     users = spine(t.tag_train)
     op, txn = _sessionized_logs(t, ["mode"], ["channel"])
     keys = ["period", "hour_period_as"]

@@ -262,9 +262,9 @@ FROM users u LEFT JOIN c USING (split, UID)
 """
 
 
-def user_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_event_counts(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Operations and payments per labelled user; null where the user has none in a log."""
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, population)
     both = events(unify_logs(t.op_train, t.txn_train))
     counts = both.groupBy("UID").agg(
         F.nullif(F.count_if(F.col("type") == OP), F.lit(0)).alias("op_events"),
@@ -281,9 +281,9 @@ GROUP BY s.UID
 """
 
 
-def user_txn_op_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_txn_op_ratio(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Payments per operation for each labelled user; null if either count is 0."""
-    counts = user_event_counts(spark, data_dir)
+    counts = user_event_counts(spark, data_dir, population)
     return counts.select("UID", safe_ratio(F.col("txn_events").cast("double"),
                                            F.col("op_events")).alias("ratio"))
 

@@ -28,8 +28,8 @@ TXN_PROFILE_COLUMNS = [c for c in TRANSACTIONS.names
                        if c not in ("UID", "time", "trans_amt", "bal")] + TIME3
 
 
-def _inputs(spark: SparkSession, data_dir: str):
-    t = Tables(spark, data_dir)
+def _inputs(spark: SparkSession, data_dir: str, population: str = "train"):
+    t = Tables(spark, data_dir, population)
     users = spine(t.tag_train)
     return t, users, only_users(events(t.op_train), users), only_users(events(t.txn_train), users)
 
@@ -48,9 +48,9 @@ def _events_sql(table: str) -> str:
 
 # --- counts and distinct counts --------------------------------------------------------
 
-def user_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_column_profile(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user, log and column: recorded values and distinct values."""
-    _, _, op, txn = _inputs(spark, data_dir)
+    _, _, op, txn = _inputs(spark, data_dir, population)
     parts = []
     for log, df, cols in (("op", op, OP_PROFILE_COLUMNS), ("txn", txn, TXN_PROFILE_COLUMNS)):
         long = unpivot(with_time_fields(df), ["UID"], cols)
@@ -86,9 +86,9 @@ def _stat_sql(x: str, names: list[str]) -> str:
 AMOUNT_MEASURES = ["trans_amt", "bal", "money1", "money2"]
 
 
-def user_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_amount_stats(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user: eight statistics of amount, balance, their sum and difference."""
-    _, _, _, txn = _inputs(spark, data_dir)
+    _, _, _, txn = _inputs(spark, data_dir, population)
     amounts = txn.select("UID", "trans_amt", "bal",
                          (F.col("bal") + F.col("trans_amt")).alias("money1"),
                          (F.col("bal") - F.col("trans_amt")).alias("money2"))
@@ -110,9 +110,9 @@ def _sessionized_spine(t, users, cols: list[str] | None = None) -> DataFrame:
     return sessionize(unified)
 
 
-def user_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_time_stats(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user: eight statistics of day part, day, hour and session number."""
-    t, users, _, _ = _inputs(spark, data_dir)
+    t, users, _, _ = _inputs(spark, data_dir, population)
     long = unpivot(_sessionized_spine(t, users), ["UID"], TIME_MEASURES, name="measure",
                    cast="double")
     return stat_block(long, ["UID", "measure"], STAT8)
@@ -130,10 +130,10 @@ NUMERIC_MEASURES = ["day", "hour_period", "hour_period_as", "period"]
 NUMERIC5 = ["n", "nd", "std", "skew", "range"]
 
 
-def user_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_numeric_profile(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user and log: count, distinct, spread, skew and range of time
     slots, session numbers and (payments only) amounts and balance ratios."""
-    t, users, _, _ = _inputs(spark, data_dir)
+    t, users, _, _ = _inputs(spark, data_dir, population)
     unified = _sessionized_spine(t, users, ["trans_amt", "bal"])
     unified = unified.withColumn("bal_amt", safe_ratio(F.col("bal"), F.col("trans_amt")))
     parts = []
@@ -167,13 +167,13 @@ OP_SHARE_COLUMNS = ["mode", "success", "os", "major"]
 TXN_SHARE_COLUMNS = ["channel", "amt_src1", "trans_type1", "trans_type2", "market_type"]
 
 
-def user_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_category_shares(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Share of each labelled user's events taking each value of low-cardinality columns.
 
     Operations are counted against the user's rows with a recorded mode,
     payments against the user's payments; null values stay in the denominator.
     """
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, population)
     users = spine(t.tag_train)
     op = (only_users(t.op_train.filter(F.col("UID").isNotNull()), users)
           .withColumn("major", version_part(F.col("version"), 1)))
@@ -212,13 +212,13 @@ TXN_NULL_COLUMNS = ["device1", "device2", "device_code1", "device_code2", "devic
                     "market_code", "market_type", "amt_src2"]
 
 
-def user_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_null_profile(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user, log and attribute: missing values and their rate.
 
     Every labelled user gets a row per listed attribute; users without events
     get 0 and 0.
     """
-    t, users, op, txn = _inputs(spark, data_dir)
+    t, users, op, txn = _inputs(spark, data_dir, population)
     parts = []
     for log, df, cols in (("op", op, OP_NULL_COLUMNS), ("txn", txn, TXN_NULL_COLUMNS)):
         per_user = df.groupBy("UID").agg(F.count("*").alias("_rows"),
@@ -253,13 +253,13 @@ TXN_TOP_COLUMNS = ["day", "hour", "merchant", "code1", "code2", "acc_id1", "devi
 NUMERIC_TOP = ["day", "hour"]
 
 
-def user_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_top_values(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Each labelled user's most frequent value of device, network, account and time columns.
 
     Ties go to the smallest value: numerically for day and hour, else by
     text byte order.
     """
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, population)
     users = spine(t.tag_train)
     parts = []
     for log, df, cols in (("op", t.op_train, OP_TOP_COLUMNS), ("txn", t.txn_train, TXN_TOP_COLUMNS)):
@@ -300,7 +300,7 @@ def user_brand_shares(spark: SparkSession, data_dir: str,
     ``brands`` defaults to every brand observed in the training logs; a listed
     brand the user never used gets share 0.
     """
-    t, users, op, txn = _inputs(spark, data_dir)
+    t, users, op, txn = _inputs(spark, data_dir, population)
     brands = brands if brands is not None else observed_brands(t.op_train, t.txn_train)
     rows = (op.select("UID", "device2").unionByName(txn.select("UID", "device2"))
             .select("UID", device_brand(F.col("device2")).alias("brand")))
@@ -335,9 +335,9 @@ def _logs(op: DataFrame, txn: DataFrame):
     return (("op", op), ("txn", txn))
 
 
-def daily_hour_span(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_hour_span(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user and log: the widest span of active hours within one day."""
-    _, _, op, txn = _inputs(spark, data_dir)
+    _, _, op, txn = _inputs(spark, data_dir, population)
     parts = []
     for log, df in _logs(op, txn):
         daily = (with_time_fields(df).filter(F.col("hour").isNotNull())
@@ -357,9 +357,9 @@ DAILY_HOUR_SPAN_SQL = (_daily_span_sql("op_train", "op") + " UNION ALL "
                        + _daily_span_sql("txn_train", "txn"))
 
 
-def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_activity(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user and log: most, fewest and mean events on active days."""
-    _, _, op, txn = _inputs(spark, data_dir)
+    _, _, op, txn = _inputs(spark, data_dir, population)
     parts = []
     for log, df in _logs(op, txn):
         daily = df.groupBy("UID", "day").agg(F.count("*").alias("_n"))
@@ -386,13 +386,13 @@ TXN_DAILY_NULL_COLUMNS = ["code1", "code2", "acc_id1", "acc_id2", "acc_id3", "de
                           "geo_code", "trans_type2", "market_code"]
 
 
-def daily_null_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_null_stats(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user, log and attribute: total, per-day, rate, daily max and min of nulls.
 
     In the operation log device2 is first replaced by its brand (null becomes
     'Nan'), so its null counts are 0.
     """
-    _, _, op, txn = _inputs(spark, data_dir)
+    _, _, op, txn = _inputs(spark, data_dir, population)
     op = op.withColumn("device2", device_brand(F.col("device2")))
     parts = []
     for log, df, cols in (("op", op, OP_DAILY_NULL_COLUMNS), ("txn", txn, TXN_DAILY_NULL_COLUMNS)):
@@ -432,9 +432,9 @@ DAILY_NULL_STATS_SQL = (_daily_null_sql("op_train", "op", OP_DAILY_NULL_COLUMNS,
 DAY6 = ["max", "min", "mean", "median", "std", "skew"]
 
 
-def daily_merchant_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_merchant_stats(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user: spread of daily payment counts and of daily distinct merchants."""
-    _, _, _, txn = _inputs(spark, data_dir)
+    _, _, _, txn = _inputs(spark, data_dir, population)
     daily = txn.groupBy("UID", "day").agg(F.count("*").cast("double").alias("count"),
                                           F.count_distinct("merchant").cast("double").alias("merchants"))
     long = unpivot(daily, ["UID"], ["count", "merchants"], name="measure", cast="double")
@@ -450,17 +450,17 @@ GROUP BY UID, measure
 
 # --- user x session ----------------------------------------------------------------------
 
-def _spine_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, users, _, _ = _inputs(spark, data_dir)
+def _spine_sessions(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
+    t, users, _, _ = _inputs(spark, data_dir, population)
     return build_session_table(only_users(unified_events(t.op_train, t.txn_train), users))
 
 
-def session_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_sizes(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user: size statistics of sessions in operations, payments and both.
 
     A session with no event of a kind is skipped for that kind.
     """
-    sessions = _spine_sessions(spark, data_dir)
+    sessions = _spine_sessions(spark, data_dir, population)
     long = sessions.select("UID", F.inline(F.array(
         F.struct(F.lit("op").alias("kind"), F.col("op_events").alias("n")),
         F.struct(F.lit("txn").alias("kind"), F.col("txn_events").alias("n")),
@@ -481,9 +481,9 @@ WHERE n > 0 GROUP BY UID, kind
 """
 
 
-def session_txn_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_txn_ratio(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user: statistics of payments per operation over mixed sessions."""
-    sessions = _spine_sessions(spark, data_dir)
+    sessions = _spine_sessions(spark, data_dir, population)
     mixed = (sessions.filter((F.col("op_events") > 0) & (F.col("txn_events") > 0))
              .withColumn("ratio", F.col("txn_events") / F.col("op_events")))
     return stat_block(mixed, ["UID"], STAT4, value="ratio")
@@ -495,9 +495,9 @@ WHERE op_events > 0 AND txn_events > 0 GROUP BY UID
 """
 
 
-def session_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_diversity(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user and shared attribute: statistics of distinct values per session."""
-    t, users, _, _ = _inputs(spark, data_dir)
+    t, users, _, _ = _inputs(spark, data_dir, population)
     rows = _sessionized_spine(t, users, SHARED_COLUMNS).filter(F.col("period").isNotNull())
     per_session = (unpivot(rows, ["UID", "period"], SHARED_COLUMNS)
                    .groupBy("UID", "period", "column")
@@ -513,9 +513,9 @@ SELECT UID, "column", {_stat_sql('nd', STAT4)} FROM (
 """
 
 
-def daily_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_diversity(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user and shared attribute: statistics of distinct values per active day."""
-    t, users, _, _ = _inputs(spark, data_dir)
+    t, users, _, _ = _inputs(spark, data_dir, population)
     rows = only_users(unified_events(t.op_train, t.txn_train, SHARED_COLUMNS), users)
     per_day = (unpivot(rows, ["UID", "day"], SHARED_COLUMNS)
                .groupBy("UID", "day", "column")

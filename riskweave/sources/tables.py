@@ -33,14 +33,30 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
             .csv(path))
 
 
+# The scoring population's tables, under the names of the training tables
+# they stand in for: its logs, and the roster as the user spine.
+SCORING_POPULATION = {"op_train": "op_score", "txn_train": "txn_score", "tag_train": "score_roster"}
+
+
 class Tables:
-    """Lazy access to the tables of one data folder: ``Tables(spark, d).op_train``."""
+    """Lazy access to the tables of one data folder: ``Tables(spark, d).op_train``.
+
+    With ``population="score"`` the per-population tables resolve to the
+    scoring population (``op_train`` reads ``op_score``, ``tag_train`` reads
+    the roster), so every per-user job runs unchanged on either population;
+    their ``day`` values restart, so populations are never mixed in one job.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, population: str = "train"):
+        if population not in ("train", "score"):
+            raise ValueError(f"unknown population {population!r}")
         self.spark = spark
         self.data_dir = data_dir
+        self.population = population
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise AttributeError(name)
+        if self.population == "score":
+            name = SCORING_POPULATION.get(name, name)
         return read_table(self.spark, self.data_dir, name)
