@@ -294,14 +294,17 @@ def observed_brands(op: DataFrame, txn: DataFrame) -> list[str]:
 
 
 def user_brand_shares(spark: SparkSession, data_dir: str,
-                      brands: list[str] | None = None) -> DataFrame:
+                      brands: list[str] | None = None, population: str = "train") -> DataFrame:
     """Share of each labelled user's events made from each listed handset brand.
 
-    ``brands`` defaults to every brand observed in the training logs; a listed
-    brand the user never used gets share 0.
+    ``brands`` defaults to every brand observed in the training logs (for
+    either population, so both get the same columns); a listed brand the user
+    never used gets share 0.
     """
-    t, users, op, txn = _inputs(spark, data_dir, population)
-    brands = brands if brands is not None else observed_brands(t.op_train, t.txn_train)
+    _, _, op, txn = _inputs(spark, data_dir, population)
+    if brands is None:
+        train = Tables(spark, data_dir)
+        brands = observed_brands(train.op_train, train.txn_train)
     rows = (op.select("UID", "device2").unionByName(txn.select("UID", "device2"))
             .select("UID", device_brand(F.col("device2")).alias("brand")))
     per_brand = rows.groupBy("UID", "brand").agg(F.count("*").alias("n"))
