@@ -25,10 +25,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a headered CSV export of a known table under its declared schema."""
+    """Read a headered CSV export of a known table under its declared schema.
+
+    White space inside fields is kept. CSV has one empty marker, so empty
+    text and null both read back as null.
+    """
     return (spark.read.schema(TABLES[name])
             .option("header", True)
             .option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("enforceSchema", False)
             .csv(path))
 

@@ -12,10 +12,13 @@ def test_csv_round_trip(spark, tmp_path):
     for name in ("op_train", "txn_train", "tag_train"):
         stored = getattr(t, name)
         path = str(tmp_path / name)
-        stored.write.option("header", True).csv(path)
+        (stored.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(path))
         back = read_csv_table(spark, path, name)
         assert back.schema == stored.schema
-        assert_frames_match(back.toPandas(), stored.toPandas())
+        # CSV has one empty marker, so empty text reads back as null.
+        want = stored.toPandas().replace({"": None})
+        assert_frames_match(back.toPandas(), want)
 
 
 def test_score_table_upsert(spark, tmp_path):
