@@ -74,12 +74,14 @@ def inner_stats(rows: DataFrame, pairs: list[tuple[str, str]], value_type: str =
 def user_keys(rows: DataFrame, keys: list[str], users: DataFrame | None = None) -> DataFrame:
     """(UID, key, kv, n): how many of a user's events carry each key value."""
     structs = [F.struct(F.lit(k).alias("key"), F.col(k).cast("string").alias("kv")) for k in keys]
-    out = rows
+    out = (rows.select("UID", F.inline(F.array(*structs)))
+           .filter(F.col("kv").isNotNull())
+           .groupBy("UID", "key", "kv").agg(F.count("*").alias("n")))
+    # Restrict to the spine after counting, so the join sees one row per
+    # (user, entity) and never a heavy account's raw events.
     if users is not None:
         out = out.join(users.select("UID"), "UID", "left_semi")
-    return (out.select("UID", F.inline(F.array(*structs)))
-            .filter(F.col("kv").isNotNull())
-            .groupBy("UID", "key", "kv").agg(F.count("*").alias("n")))
+    return out
 
 
 def outer_mean(weights: DataFrame, inner: DataFrame, stats: list[str], suffix: str = "_mean") -> DataFrame:
