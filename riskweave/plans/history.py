@@ -81,8 +81,8 @@ def historical_rate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     unified = events(unify_logs(t.op_train, t.txn_train, SHARED_COLUMNS))
     long = _long_events(unified, SHARED_COLUMNS)
     rates = daily_rates(long)
-    user_cells = (long.join(spine(t.tag_train), "UID", "left_semi")
-                  .groupBy("UID", "column", "value", "day").agg(F.count("*").alias("n")))
+    user_cells = (long.groupBy("UID", "column", "value", "day").agg(F.count("*").alias("n"))
+                  .join(spine(t.tag_train), "UID", "left_semi"))
     per_rate = (user_cells.join(rates, ["column", "value", "day"])
                 .groupBy("UID", "column", "rate").agg(F.sum("n").alias("n")))
     top = F.max("n").over(Window.partitionBy("UID", "column"))

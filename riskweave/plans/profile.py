@@ -8,6 +8,9 @@ attribute they describe.
 
 from __future__ import annotations
 
+import functools
+import inspect
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +31,30 @@ TXN_PROFILE_COLUMNS = [c for c in TRANSACTIONS.names
                        if c not in ("UID", "time", "trans_amt", "bal")] + TIME3
 
 
+def per_spine_user(job):
+    """Run a per-user job over every user's events, then keep the spine's users.
+
+    Aggregating first and restricting after means the restriction joins one
+    row per user and attribute; restricting raw events first would send all
+    of a heavy account's events through one join partition.
+    """
+    signature = inspect.signature(job)
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, data_dir: str, *args, **kwargs) -> DataFrame:
+        bound = signature.bind(spark, data_dir, *args, **kwargs)
+        bound.apply_defaults()
+        population = bound.arguments.get("population", "train")
+        out = job(*bound.args, **bound.kwargs)
+        return only_users(out, spine(Tables(spark, data_dir, population).tag_train))
+    return run
+
+
+
 def _inputs(spark: SparkSession, data_dir: str, population: str = "train"):
     t = Tables(spark, data_dir, population)
     users = spine(t.tag_train)
-    return t, users, only_users(events(t.op_train), users), only_users(events(t.txn_train), users)
+    return t, users, events(t.op_train), events(t.txn_train)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -48,6 +71,7 @@ def _events_sql(table: str) -> str:
 
 # --- counts and distinct counts --------------------------------------------------------
 
+@per_spine_user
 def user_column_profile(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user, log and column: recorded values and distinct values."""
     _, _, op, txn = _inputs(spark, data_dir, population)
@@ -86,6 +110,7 @@ def _stat_sql(x: str, names: list[str]) -> str:
 AMOUNT_MEASURES = ["trans_amt", "bal", "money1", "money2"]
 
 
+@per_spine_user
 def user_amount_stats(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user: eight statistics of amount, balance, their sum and difference."""
     _, _, _, txn = _inputs(spark, data_dir, population)
@@ -106,10 +131,11 @@ TIME_MEASURES = ["hour_period", "day", "hour", "period"]
 
 
 def _sessionized_spine(t, users, cols: list[str] | None = None) -> DataFrame:
-    unified = only_users(unified_events(t.op_train, t.txn_train, cols), users)
+    unified = unified_events(t.op_train, t.txn_train, cols)
     return sessionize(unified)
 
 
+@per_spine_user
 def user_time_stats(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user: eight statistics of day part, day, hour and session number."""
     t, users, _, _ = _inputs(spark, data_dir, population)
@@ -130,6 +156,7 @@ NUMERIC_MEASURES = ["day", "hour_period", "hour_period_as", "period"]
 NUMERIC5 = ["n", "nd", "std", "skew", "range"]
 
 
+@per_spine_user
 def user_numeric_profile(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user and log: count, distinct, spread, skew and range of time
     slots, session numbers and (payments only) amounts and balance ratios."""
@@ -167,6 +194,7 @@ OP_SHARE_COLUMNS = ["mode", "success", "os", "major"]
 TXN_SHARE_COLUMNS = ["channel", "amt_src1", "trans_type1", "trans_type2", "market_type"]
 
 
+@per_spine_user
 def user_category_shares(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Share of each labelled user's events taking each value of low-cardinality columns.
 
@@ -175,9 +203,9 @@ def user_category_shares(spark: SparkSession, data_dir: str, population: str = "
     """
     t = Tables(spark, data_dir, population)
     users = spine(t.tag_train)
-    op = (only_users(t.op_train.filter(F.col("UID").isNotNull()), users)
+    op = (t.op_train.filter(F.col("UID").isNotNull())
           .withColumn("major", version_part(F.col("version"), 1)))
-    txn = only_users(events(t.txn_train), users)
+    txn = events(t.txn_train)
     parts = []
     for log, df, cols, base in (("op", op, OP_SHARE_COLUMNS, F.count("mode")),
                                 ("txn", txn, TXN_SHARE_COLUMNS, F.count("*"))):
@@ -212,6 +240,7 @@ TXN_NULL_COLUMNS = ["device1", "device2", "device_code1", "device_code2", "devic
                     "market_code", "market_type", "amt_src2"]
 
 
+@per_spine_user
 def user_null_profile(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user, log and attribute: missing values and their rate.
 
@@ -253,6 +282,7 @@ TXN_TOP_COLUMNS = ["day", "hour", "merchant", "code1", "code2", "acc_id1", "devi
 NUMERIC_TOP = ["day", "hour"]
 
 
+@per_spine_user
 def user_top_values(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Each labelled user's most frequent value of device, network, account and time columns.
 
@@ -263,7 +293,7 @@ def user_top_values(spark: SparkSession, data_dir: str, population: str = "train
     users = spine(t.tag_train)
     parts = []
     for log, df, cols in (("op", t.op_train, OP_TOP_COLUMNS), ("txn", t.txn_train, TXN_TOP_COLUMNS)):
-        rows = with_time_fields(only_users(df.filter(F.col("UID").isNotNull()), users))
+        rows = with_time_fields(df.filter(F.col("UID").isNotNull()))
         numeric = F.when(F.col("column").isin(*NUMERIC_TOP), F.col("value").cast("double"))
         best = top_value(unpivot(rows, ["UID"], cols), ["UID", "column"], numeric)
         parts.append(best.select("UID", F.lit(log).alias("log"), "column", "value", "n"))
@@ -293,6 +323,7 @@ def observed_brands(op: DataFrame, txn: DataFrame) -> list[str]:
     return sorted(r.brand for r in rows)
 
 
+@per_spine_user
 def user_brand_shares(spark: SparkSession, data_dir: str,
                       brands: list[str] | None = None, population: str = "train") -> DataFrame:
     """Share of each labelled user's events made from each listed handset brand.
@@ -338,6 +369,7 @@ def _logs(op: DataFrame, txn: DataFrame):
     return (("op", op), ("txn", txn))
 
 
+@per_spine_user
 def daily_hour_span(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user and log: the widest span of active hours within one day."""
     _, _, op, txn = _inputs(spark, data_dir, population)
@@ -360,6 +392,7 @@ DAILY_HOUR_SPAN_SQL = (_daily_span_sql("op_train", "op") + " UNION ALL "
                        + _daily_span_sql("txn_train", "txn"))
 
 
+@per_spine_user
 def daily_activity(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user and log: most, fewest and mean events on active days."""
     _, _, op, txn = _inputs(spark, data_dir, population)
@@ -389,6 +422,7 @@ TXN_DAILY_NULL_COLUMNS = ["code1", "code2", "acc_id1", "acc_id2", "acc_id3", "de
                           "geo_code", "trans_type2", "market_code"]
 
 
+@per_spine_user
 def daily_null_stats(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user, log and attribute: total, per-day, rate, daily max and min of nulls.
 
@@ -435,6 +469,7 @@ DAILY_NULL_STATS_SQL = (_daily_null_sql("op_train", "op", OP_DAILY_NULL_COLUMNS,
 DAY6 = ["max", "min", "mean", "median", "std", "skew"]
 
 
+@per_spine_user
 def daily_merchant_stats(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user: spread of daily payment counts and of daily distinct merchants."""
     _, _, _, txn = _inputs(spark, data_dir, population)
@@ -455,9 +490,10 @@ GROUP BY UID, measure
 
 def _spine_sessions(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     t, users, _, _ = _inputs(spark, data_dir, population)
-    return build_session_table(only_users(unified_events(t.op_train, t.txn_train), users))
+    return build_session_table(unified_events(t.op_train, t.txn_train))
 
 
+@per_spine_user
 def session_sizes(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user: size statistics of sessions in operations, payments and both.
 
@@ -484,6 +520,7 @@ WHERE n > 0 GROUP BY UID, kind
 """
 
 
+@per_spine_user
 def session_txn_ratio(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user: statistics of payments per operation over mixed sessions."""
     sessions = _spine_sessions(spark, data_dir, population)
@@ -498,6 +535,7 @@ WHERE op_events > 0 AND txn_events > 0 GROUP BY UID
 """
 
 
+@per_spine_user
 def session_diversity(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user and shared attribute: statistics of distinct values per session."""
     t, users, _, _ = _inputs(spark, data_dir, population)
@@ -516,10 +554,11 @@ SELECT UID, "column", {_stat_sql('nd', STAT4)} FROM (
 """
 
 
+@per_spine_user
 def daily_diversity(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user and shared attribute: statistics of distinct values per active day."""
     t, users, _, _ = _inputs(spark, data_dir, population)
-    rows = only_users(unified_events(t.op_train, t.txn_train, SHARED_COLUMNS), users)
+    rows = unified_events(t.op_train, t.txn_train, SHARED_COLUMNS)
     per_day = (unpivot(rows, ["UID", "day"], SHARED_COLUMNS)
                .groupBy("UID", "day", "column")
                .agg(F.count_distinct("value").cast("double").alias("nd")))

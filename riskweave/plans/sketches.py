@@ -7,7 +7,9 @@ group holds only a few hundred values, because the sketch keeps the values
 themselves until it fills). Sketches merge map-side, so a group shared by a
 third of all users still costs one sketch per executor in the shuffle.
 Quantiles use ``percentile_approx`` with accuracy 10,000 (rank error at most
-n / 10,000) and return amounts the user actually had.
+n / 10,000) and return amounts the user actually had. Per-user results are
+restricted to labelled users after aggregating, so a heavy account's rows are
+pre-reduced before any join.
 """
 
 from __future__ import annotations
@@ -67,17 +69,17 @@ def approx_value_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per labelled user: number of payment amounts and their approximate median and p90."""
     t = Tables(spark, data_dir)
-    amounts = (t.txn_train.filter(F.col("trans_amt").isNotNull())
-               .join(spine(t.tag_train), "UID", "left_semi"))
+    amounts = t.txn_train.filter(F.col("trans_amt").isNotNull() & F.col("UID").isNotNull())
     q = F.percentile_approx("trans_amt", [0.5, 0.9], QUANTILE_ACCURACY)
-    return (amounts.groupBy("UID").agg(F.count("*").alias("n"), q.alias("_q"))
+    per_user = amounts.groupBy("UID").agg(F.count("*").alias("n"), q.alias("_q"))
+    return (per_user.join(spine(t.tag_train), "UID", "left_semi")
             .select("UID", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
 
 
 def approx_daily_merchant_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per labelled user and day: payments and estimated distinct merchants."""
     t = Tables(spark, data_dir)
-    rows = events(t.txn_train).join(spine(t.tag_train), "UID", "left_semi")
-    return rows.groupBy("UID", "day").agg(
+    daily = events(t.txn_train).groupBy("UID", "day").agg(
         F.count("*").alias("payments"),
         F.coalesce(approx_distinct("merchant"), F.lit(0)).cast("bigint").alias("merchants"))
+    return daily.join(spine(t.tag_train), "UID", "left_semi")
