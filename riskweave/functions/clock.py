@@ -11,22 +11,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CLOCK_PATTERN = r"^([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
+CLOCK_FORMAT = "H:mm:ss"
+# White space trimmed from both ends: space, tab, newline, vertical tab,
+# form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
 MINUTES_PER_DAY = 1440
 
 
 def _trimmed(time: Column) -> Column:
-    return F.regexp_replace(time, r"^\s+|\s+$", "")
+    return F.btrim(time, F.lit(WHITE_SPACE))
+
+
+def clock_time(time: Column) -> Column:
+    """Clock text as a time on the epoch day, or null when it is not a valid clock.
+
+    One formatter parse (hour 1-2 digits, minute and second 2 digits, ranges
+    checked, nothing left over) replaces several regular expressions; the
+    length guard rejects a zero-padded three-digit hour the formatter allows.
+    """
+    text = _trimmed(time)
+    return F.when(F.length(text) <= 8, F.try_to_timestamp(text, F.lit(CLOCK_FORMAT)))
 
 
 def clock_parts(time: Column) -> tuple[Column, Column]:
     """(hour, minute) of clock text, both null when the text is not a valid time."""
-    text = _trimmed(time)
-    hour = F.regexp_extract(text, CLOCK_PATTERN, 1).try_cast("int")
-    minute = F.regexp_extract(text, CLOCK_PATTERN, 2).try_cast("int")
-    second = F.regexp_extract(text, CLOCK_PATTERN, 3).try_cast("int")
-    valid = (text.rlike(CLOCK_PATTERN) & (hour <= 23) & (minute <= 59) & (second <= 59))
-    return (F.when(valid, hour), F.when(valid, minute))
+    ts = clock_time(time)
+    return F.hour(ts), F.minute(ts)
 
 
 def day_part(hour: Column) -> Column:
@@ -50,17 +60,11 @@ def minute_index(day: Column, hour: Column, minute: Column) -> Column:
 def with_time_fields(df, time_col: str = "time", day_col: str = "day"):
     """Add hour, minute, hour_period, hour_period_as and minute_index columns.
 
-    The trimmed text and its parts are computed once, in their own columns,
-    so the derived fields reference them instead of repeating the parsing.
+    The clock is parsed once into its own column so every derived field
+    reads it instead of repeating the parse.
     """
-    df = df.withColumn("_clock", _trimmed(F.col(time_col)))
-    df = df.withColumn("_parts", F.when(F.col("_clock").rlike(CLOCK_PATTERN),
-                                        F.split(F.col("_clock"), ":")))
-    h = F.col("_parts")[0].try_cast("int")
-    m = F.col("_parts")[1].try_cast("int")
-    sec = F.col("_parts")[2].try_cast("int")
-    valid = (h <= 23) & (m <= 59) & (sec <= 59)
-    df = df.withColumns({"hour": F.when(valid, h), "minute": F.when(valid, m)}).drop("_clock", "_parts")
+    df = df.withColumn("_clock", clock_time(F.col(time_col)))
+    df = df.withColumns({"hour": F.hour("_clock"), "minute": F.minute("_clock")}).drop("_clock")
     hp = day_part(F.col("hour"))
     df = df.withColumn("hour_period", hp)
     return df.withColumns({
