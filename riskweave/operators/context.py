@@ -19,6 +19,8 @@ Plan shape, chosen for scale:
 * Users are reduced to (UID, key, key value, n) before the join, so the join
   and the outer step see one row per distinct entity a user touched, weighted
   by n, instead of one row per event.
+* A key value shared by very many users (a gateway IP, a success flag) is
+  salted in that join, so its users spread over many tasks.
 * Standard deviations are two-pass (mean first, then squared deviations) to
   avoid the cancellation of a sum-of-squares formula.
 """
@@ -84,21 +86,52 @@ def user_keys(rows: DataFrame, keys: list[str], users: DataFrame | None = None)
     return out
 
 
-def outer_mean(weights: DataFrame, inner: DataFrame, stats: list[str], suffix: str = "_mean") -> DataFrame:
+# A key value carried by more users than this is split over SALTS join keys.
+HOT_USERS = 100_000
+SALTS = 32
+
+
+def join_inner(weights: DataFrame, inner: DataFrame, hot_users: int = HOT_USERS,
+               salts: int = SALTS) -> DataFrame:
+    """Join user weights (UID, key, kv, n) to inner statistics on (key, kv), salting hot values.
+
+    A gateway IP or a two-valued flag can be carried by most users; its
+    weight rows are spread over ``salts`` join keys by a hash of UID and its
+    few inner rows are copied to each. Only values with more than
+    ``hot_users`` users are salted, so their list holds at most
+    (weight rows / hot_users) entries and is broadcast.
+    """
+    hot = (weights.groupBy("key", "kv").agg(F.count("*").alias("_users"))
+           .filter(F.col("_users") > hot_users).select("key", "kv", F.lit(True).alias("_hot")))
+    w = (weights.join(F.broadcast(hot), ["key", "kv"], "left")
+         .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("UID"), F.lit(salts)))
+                     .otherwise(F.lit(0).cast("bigint")))
+         .drop("_hot"))
+    i = (inner.join(F.broadcast(hot), ["key", "kv"], "left")
+         .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0).cast("bigint"),
+                                                                         F.lit(salts - 1).cast("bigint")))
+                                        .otherwise(F.array(F.lit(0).cast("bigint")))))
+         .drop("_hot"))
+    return w.join(i, ["key", "kv", "_salt"]).drop("_salt")
+
+
+def outer_mean(weights: DataFrame, inner: DataFrame, stats: list[str], suffix: str = "_mean",
+               hot_users: int = HOT_USERS) -> DataFrame:
     """Event-weighted mean of each inner statistic per (UID, key, column); nulls skipped."""
-    joined = weights.join(inner, ["key", "kv"])
+    joined = join_inner(weights, inner, hot_users)
     return joined.groupBy("UID", "key", "column").agg(*[
         (F.sum(F.col("n") * F.col(s)) / F.sum(F.when(F.col(s).isNotNull(), F.col("n"))))
         .alias(s + suffix) for s in stats])
 
 
-def outer_std(weights: DataFrame, inner: DataFrame, stats: list[str], suffix: str = "_std") -> DataFrame:
+def outer_std(weights: DataFrame, inner: DataFrame, stats: list[str], suffix: str = "_std",
+              hot_users: int = HOT_USERS) -> DataFrame:
     """Event-weighted sample std of each inner statistic per (UID, key, column).
 
     Each event counts once; null inner values are skipped; fewer than two
     events with a value give null.
     """
-    joined = weights.join(inner, ["key", "kv"])
+    joined = join_inner(weights, inner, hot_users)
     group = Window.partitionBy("UID", "key", "column")
     for s in stats:
         known = F.col(s).isNotNull()
@@ -116,7 +149,7 @@ def outer_std(weights: DataFrame, inner: DataFrame, stats: list[str], suffix: st
 
 def key_context(rows: DataFrame, pairs: list[tuple[str, str]], stats: list[str],
                 users: DataFrame | None = None, value_type: str = "string",
-                outer: str = "mean") -> DataFrame:
+                outer: str = "mean", hot_users: int = HOT_USERS) -> DataFrame:
     """The full pattern: inner statistics per key value, outer statistic per user.
 
     ``rows`` are the events of one log for all users (inner statistics are
@@ -127,5 +160,5 @@ def key_context(rows: DataFrame, pairs: list[tuple[str, str]], stats: list[str],
     keys = list(dict.fromkeys(k for k, _ in pairs))
     weights = user_keys(rows, keys, users)
     if outer == "mean":
-        return outer_mean(weights, inner, stats)
-    return outer_std(weights, inner, stats)
+        return outer_mean(weights, inner, stats, hot_users=hot_users)
+    return outer_std(weights, inner, stats, hot_users=hot_users)

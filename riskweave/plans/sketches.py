@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.operators.context import user_keys
+from riskweave.operators.context import join_inner, user_keys
 from riskweave.operators.events import distinct_tags, events, spine
 from riskweave.operators.rules import TXN_RULE_COLUMNS
 from riskweave.plans.context import OP_ENTITY_KEYS
@@ -43,7 +43,7 @@ def approx_entity_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
     inner = long.groupBy("key", "kv").agg(F.count("*").alias("events"),
                                           approx_distinct("UID").alias("users"))
     weights = user_keys(rows, OP_ENTITY_KEYS, spine(t.tag_train))
-    return (weights.join(inner, ["key", "kv"])
+    return (join_inner(weights, inner)
             .groupBy("UID", "key")
             .agg((F.sum(F.col("n") * F.col("events")) / F.sum("n")).alias("events_mean"),
                  (F.sum(F.col("n") * F.col("users")) / F.sum("n")).alias("users_mean")))

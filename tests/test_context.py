@@ -24,3 +24,21 @@ CASES = [
 def test_matches_sql(spark, name, keys):
     check_against_sql(spark, getattr(context, name), getattr(context, name.upper() + "_SQL"),
                       "odd", keys)
+
+
+def test_salted_join_matches_plain_join(spark):
+    from pyspark.sql import functions as F
+
+    from riskweave.operators.context import key_context
+    from riskweave.operators.events import events
+    from riskweave.sources.tables import Tables
+    from tests.conftest import assert_frames_match, data_dir
+
+    op = events(Tables(spark, data_dir("sf0.01")).op_train)
+    pairs = [("success", "mode"), ("ip1", "mac1"), ("os", "UID")]
+    for outer in ("mean", "std"):
+        plain = key_context(op, pairs, ["count", "nd"], outer=outer).toPandas()
+        # Every key value with more than one user is salted here.
+        salted = key_context(op, pairs, ["count", "nd"], outer=outer, hot_users=1)
+        assert salted.filter(F.col("UID").isNull()).count() == 0
+        assert_frames_match(salted.toPandas(), plain, ["UID", "key", "column"])
