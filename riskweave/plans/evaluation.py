@@ -66,7 +66,7 @@ FROM {_roc_sql(f"(SELECT * FROM {_LABELLED_SQL} WHERE model = 'm1' AND score IS
 
 def weighted_tpr(spark: SparkSession, data_dir: str, targets=metrics.DEFAULT_TARGETS,
                  weights=metrics.DEFAULT_WEIGHTS) -> DataFrame:
-    """The contest metric per earlier model: weighted TPR at three small FPRs."""
+    """The ranking metric per earlier model: weighted TPR at three small FPRs."""
     t = Tables(spark, data_dir)
     scored = _labelled_scores(t).filter(F.col("score").isNotNull())
     pts = metrics.roc_points(scored.select("UID", "Tag", "score", "model"), ["model"])

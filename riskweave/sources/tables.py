@@ -2,7 +2,7 @@
 
 Every table is read under its declared schema, so a file whose types drift
 fails loudly instead of being silently re-typed. Parquet is the main format;
-headered CSV (the format score files and raw contest exports use) reads under
+headered CSV (the format of score files and raw log exports) reads under
 the same schemas.
 """
 
