@@ -21,6 +21,7 @@ return the result.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,9 +61,14 @@ def _write_batch(sink: str):
     return write
 
 
+def _query_name(name: str) -> str:
+    """A query name unique in the session, so two runs of one job can be active together."""
+    return f"{name}_{uuid.uuid4().hex[:8]}"
+
+
 def _start_update_log(updates: DataFrame, sink: str, checkpoint: str, name: str,
                       available_now: bool) -> StreamingQuery:
-    writer = (updates.writeStream.outputMode("update").queryName(name)
+    writer = (updates.writeStream.outputMode("update").queryName(_query_name(name))
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_write_batch(sink)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -176,7 +182,8 @@ def start_blocklist_alerts(spark: SparkSession, txn_path: str, blocklist: DataFr
     txn = read_stream(spark, txn_path, TRANSACTIONS)
     alerts = (txn.withColumn("_mkey", normalised_merchant(F.col("merchant")))
               .join(keys, "_mkey").select(*ALERT_COLUMNS))
-    writer = (alerts.writeStream.format("parquet").outputMode("append").queryName("blocklist_alerts")
+    writer = (alerts.writeStream.format("parquet").outputMode("append")
+              .queryName(_query_name("blocklist_alerts"))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="10 seconds")
