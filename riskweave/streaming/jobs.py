@@ -235,8 +235,10 @@ def sessions_of(minutes: np.ndarray, op_n: np.ndarray, txn_n: np.ndarray,
 def _update_sessions(key: tuple, batches: Iterator[pd.DataFrame],
                      state: GroupState) -> Iterator[pd.DataFrame]:
     new = pd.concat(list(batches), ignore_index=True)
-    counts = new.groupby("minute_index").agg(
-        op=("type", lambda s: int((s == OP).sum())), txn=("type", lambda s: int((s == TXN).sum())))
+    flags = pd.DataFrame({"minute_index": new["minute_index"],
+                          "op": (new["type"] == OP).astype("int64"),
+                          "txn": (new["type"] == TXN).astype("int64")})
+    counts = flags.groupby("minute_index")[["op", "txn"]].sum()
     if state.exists:
         minutes, op_n, txn_n = state.get
         old = pd.DataFrame({"op": list(op_n), "txn": list(txn_n)},
