@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.clock import with_time_fields
 from riskweave.functions.text import device_brand, safe_ratio, version_part
+from riskweave.operators.context import join_inner
 from riskweave.operators.events import (OP, TXN, distinct_tags, events, spine, unified_events,
                                         unify_logs)
 from riskweave.operators.sessions import minute_sessions, session_table as build_session_table
@@ -37,9 +38,12 @@ def crowded_ip_burst_users(spark: SparkSession, data_dir: str) -> DataFrame:
     op = events(t.op_train).filter(F.col("ip1").isNotNull()).select("UID", "ip1")
     ip_stats = op.groupBy("ip1").agg(F.count("*").alias("ip_events"),
                                      F.count_distinct("UID").alias("ip_users"))
-    # Reduce the user's operations to (UID, ip1, n) before the join.
-    user_ips = op.groupBy("UID", "ip1").agg(F.count("*").alias("n"))
-    crowd = (user_ips.join(ip_stats, "ip1")
+    # Reduce the user's operations to (UID, ip1, n) before the join; a gateway
+    # IP shared by very many users is salted in the join.
+    user_ips = (op.groupBy("UID", "ip1").agg(F.count("*").alias("n"))
+                .select("UID", F.lit("ip1").alias("key"), F.col("ip1").alias("kv"), "n"))
+    crowd = (join_inner(user_ips, ip_stats.select(F.lit("ip1").alias("key"), F.col("ip1").alias("kv"),
+                                                  "ip_events", "ip_users"))
              .groupBy("UID")
              .agg((F.sum(F.col("n") * F.col("ip_events")) / F.sum("n")).alias("ip_events_mean"),
                   (F.sum(F.col("n") * F.col("ip_users")) / F.sum("n")).alias("ip_users_mean")))
