@@ -1,20 +1,25 @@
-"""Sinks: score files, versioned score tables and partitioned event tables.
+"""Sinks: versioned output folders, score files and score tables.
 
-Score files are headered CSV folders with columns ``UID,Tag``, one part file
-per task, so writing them never funnels the scores through one task.
+Every output named by a caller is a folder of numbered *versions*
+(``v=000001``, ``v=000002`` ...). A write always goes to a new version
+folder and never replaces or deletes anything already there; a version
+counts once its ``_SUCCESS`` marker exists, and readers take the newest
+complete one. So a job stopped half-way leaves its previous output in force,
+and a rerun simply writes the next version: the output is replaced without
+duplicates and without removing files.
 
-A *score table* is a folder of numbered versions (``v=000001`` ...). An upsert
-reads the newest complete version, replaces the rows of the updated users and
-writes the next version; a version counts only once its ``_SUCCESS`` marker
-exists, so a job stopped half-way leaves the table at its previous version and
-a rerun simply writes the next one.
+Score files are headered CSV folders with columns ``UID,Tag``, one part file
+per task, so writing them never funnels the scores through one task. A
+*score table* is a versioned parquet folder of ``(UID, Tag)``; an upsert
+reads the newest version, replaces the rows of the updated users and writes
+the next version.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.sources.schemas import USER_SCORES
@@ -22,18 +27,6 @@ from riskweave.sources.schemas import USER_SCORES
 VERSION_PREFIX = "v="
 
 
-def write_scores(scores: DataFrame, path: str) -> str:
-    """Write (UID, Tag) as a headered CSV folder, replacing what is there."""
-    (scores.select(F.col("UID").cast("bigint"), F.col("Tag").cast("double"))
-     .write.mode("overwrite").option("header", True).csv(path))
-    return path
-
-
-def read_scores(spark: SparkSession, path: str) -> DataFrame:
-    """Read a score CSV folder written by :func:`write_scores`."""
-    return spark.read.schema(USER_SCORES).option("header", True).csv(path)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -54,27 +47,68 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
-def complete_versions(spark: SparkSession, table: str) -> list[int]:
-    """Version numbers of a score table whose write finished."""
-    fs, root, jvm = _fs(spark, table)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(done):
-                out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a written folder has its ``_SUCCESS`` marker."""
+    return "_SUCCESS" in list_names(spark, path)
+
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(n[len(VERSION_PREFIX):]) for n in list_names(spark, root)
+                  if n.startswith(VERSION_PREFIX) and n[len(VERSION_PREFIX):].isdigit())
+
+
+def complete_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers under ``root`` whose write finished."""
+    return [v for v in _versions(spark, root)
+            if is_complete(spark, os.path.join(root, f"{VERSION_PREFIX}{v:06d}"))]
+
+
+def next_version(spark: SparkSession, root: str) -> str:
+    """A new, unused version folder under ``root`` (after every existing one)."""
+    versions = _versions(spark, root)
+    return os.path.join(root, f"{VERSION_PREFIX}{(versions[-1] + 1) if versions else 1:06d}")
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest complete version folder under ``root``, or None."""
+    versions = complete_versions(spark, root)
+    return os.path.join(root, f"{VERSION_PREFIX}{versions[-1]:06d}") if versions else None
+
+
+def write_version(spark: SparkSession, writer: DataFrameWriter, root: str,
+                  fmt: str = "parquet") -> str:
+    """Save through ``writer`` into a new version folder under ``root``; return that folder."""
+    target = next_version(spark, root)
+    writer.mode("errorifexists").format(fmt).save(target)
+    return target
+
+
+def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame:
+    """Read the newest complete parquet version under ``root``."""
+    path = latest_version(spark, root)
+    if path is None:
+        raise FileNotFoundError(f"no complete version under {root}")
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
+
+
+def write_scores(scores: DataFrame, path: str) -> str:
+    """Write (UID, Tag) as a headered CSV score file in a new version under ``path``."""
+    writer = (scores.select(F.col("UID").cast("bigint"), F.col("Tag").cast("double"))
+              .write.option("header", True))
+    return write_version(scores.sparkSession, writer, path, "csv")
+
+
+def read_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Read a score file: the newest complete version under ``path``, or ``path`` itself."""
+    source = latest_version(spark, path) or path
+    return spark.read.schema(USER_SCORES).option("header", True).csv(source)
 
 
 def current_scores(spark: SparkSession, table: str) -> DataFrame | None:
     """The newest complete version of a score table, or None when it has none."""
-    versions = complete_versions(spark, table)
-    if not versions:
-        return None
-    return spark.read.parquet(os.path.join(table, f"{VERSION_PREFIX}{versions[-1]:06d}"))
+    path = latest_version(spark, table)
+    return spark.read.parquet(path) if path else None
 
 
 def upsert_scores(spark: SparkSession, table: str, updates: DataFrame) -> DataFrame:
@@ -83,19 +117,5 @@ def upsert_scores(spark: SparkSession, table: str, updates: DataFrame) -> DataFr
     current = current_scores(spark, table)
     merged = updates if current is None else (
         current.join(updates.select("UID"), "UID", "left_anti").unionByName(updates))
-    versions = complete_versions(spark, table)
-    nxt = (versions[-1] + 1) if versions else 1
-    target = os.path.join(table, f"{VERSION_PREFIX}{nxt:06d}")
-    merged.write.mode("overwrite").parquet(target)
+    target = write_version(spark, merged.write, table)
     return spark.read.parquet(target)
-
-
-def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
-    """Write a table partitioned by ``by``; a rerun replaces the partitions it writes.
-
-    Dynamic partition overwrite replaces exactly the partitions present in
-    ``df``, so repeating a stopped or finished run leaves no duplicates.
-    """
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*by).parquet(path))

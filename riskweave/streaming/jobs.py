@@ -7,9 +7,10 @@ bound. Every job keeps its state in the checkpoint folder, so a restart
 resumes where the last committed micro-batch ended.
 
 Sinks that change earlier results use an *update log*: each micro-batch's
-updated rows are written to ``batch_id=N`` under the sink, replacing that
-folder if the batch is replayed after a failure, and the current result is
-the newest row per key. Alert sinks are plain appends through the file sink,
+updated rows are written to ``batch_id=N/attempt=...`` under the sink; a
+batch replayed after a failure writes a second attempt instead of replacing
+anything, readers use one complete attempt per batch, and the current result
+is the newest row per key. Alert sinks are plain appends through the file sink,
 which records committed batches and so never writes one twice.
 
 Each job has a ``start_*`` function returning the running query and a
@@ -37,7 +38,7 @@ from riskweave.operators.events import OP, TXN
 from riskweave.operators.rules import blocklist_keys, normalised_merchant
 from riskweave.session import scratch_path
 from riskweave.sources.schemas import MERCHANT_BLOCKLIST, OPERATIONS, TRANSACTIONS
-from riskweave.sources.sinks import is_file, list_names
+from riskweave.sources.sinks import is_complete, is_file, list_names
 from riskweave.sources.tables import table_path
 
 SESSION_GAP = 10
@@ -56,11 +57,27 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def _write_batch(sink: str):
+    """Write each micro-batch attempt to its own folder; nothing is ever replaced."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
+        attempt = f"attempt={uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(os.path.join(sink, f"batch_id={batch_id}", attempt))
     return write
 
 
+def _committed_batches(spark: SparkSession, sink: str) -> list[str]:
+    """One complete attempt folder per batch (the first by name when a batch was replayed)."""
+    paths = []
+    for name in list_names(spark, sink):
+        if not name.startswith("batch_id="):
+            continue
+        folder = os.path.join(sink, name)
+        attempts = sorted(a for a in list_names(spark, folder)
+                          if a.startswith("attempt=") and is_complete(spark, os.path.join(folder, a)))
+        if attempts:
+            paths.append(os.path.join(folder, attempts[0]))
+    return paths
+
+
 def _query_name(name: str) -> str:
     """A query name unique in the session, so two runs of one job can be active together."""
     return f"{name}_{uuid.uuid4().hex[:8]}"
@@ -79,9 +96,10 @@ def _start_update_log(updates: DataFrame, sink: str, checkpoint: str, name: str,
 def _latest(spark: SparkSession, sink: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """Newest row per key of an update log (rows of the highest batch holding the key)."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    if not any(n.startswith("batch_id=") for n in list_names(spark, sink)):
+    paths = _committed_batches(spark, sink)
+    if not paths:
         return spark.createDataFrame([], schema)
-    log = spark.read.schema(full).parquet(sink)
+    log = spark.read.schema(full).option("basePath", sink).parquet(*paths)
     newest = F.max("batch_id").over(Window.partitionBy(*keys))
     return log.withColumn("_newest", newest).filter(F.col("batch_id") == F.col("_newest")) \
         .select(*schema.names)

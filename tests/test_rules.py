@@ -51,5 +51,6 @@ def test_blacklist_override_writes_versions_and_score_file(spark, tmp_path):
     assert sinks.complete_versions(spark, table) == [1, 2]
     written = sinks.read_scores(spark, scores)
     assert written.count() == out.count() == out.select("UID").distinct().count()
-    with open(next(p for p in (tmp_path / "scores").iterdir() if p.name.endswith(".csv"))) as f:
+    version = tmp_path / "scores" / "v=000001"
+    with open(next(p for p in version.iterdir() if p.name.endswith(".csv"))) as f:
         assert f.readline().strip() == "UID,Tag"
