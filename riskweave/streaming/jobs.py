@@ -93,18 +93,63 @@ def _start_update_log(updates: DataFrame, sink: str, checkpoint: str, name: str,
     return writer.start()
 
 
+COMPACTED = "compacted"
+
+
+def _batch_of(path: str) -> int:
+    return int(os.path.basename(os.path.dirname(path)).split("=")[1])
+
+
+def _compacted(spark: SparkSession, sink: str) -> tuple[int | None, str | None]:
+    """The newest complete compaction: (last batch it covers, its folder)."""
+    root = os.path.join(sink, COMPACTED)
+    done = [(int(n.split("=")[1].split("-")[0]), os.path.join(root, n))
+            for n in list_names(spark, root)
+            if n.startswith("upto=") and is_complete(spark, os.path.join(root, n))]
+    return max(done) if done else (None, None)
+
+
 def _latest(spark: SparkSession, sink: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """Newest row per key of an update log (rows of the highest batch holding the key)."""
+    """Newest row per key of an update log (rows of the highest batch holding the key).
+
+    Reads the newest compaction, if any, plus the batches after it.
+    """
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    paths = _committed_batches(spark, sink)
-    if not paths:
+    upto, base = _compacted(spark, sink)
+    paths = [p for p in _committed_batches(spark, sink) if upto is None or _batch_of(p) > upto]
+    parts = []
+    if base is not None:
+        parts.append(spark.read.schema(full).parquet(base))
+    if paths:
+        parts.append(spark.read.schema(full).option("basePath", sink).parquet(*paths)
+                     .select(*full.names))
+    if not parts:
         return spark.createDataFrame([], schema)
-    log = spark.read.schema(full).option("basePath", sink).parquet(*paths)
+    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     newest = F.max("batch_id").over(Window.partitionBy(*keys))
     return log.withColumn("_newest", newest).filter(F.col("batch_id") == F.col("_newest")) \
         .select(*schema.names)
 
 
+def compact_update_log(spark: SparkSession, sink: str, log: str) -> str | None:
+    """Write the current rows of an update log as one compaction; return its folder.
+
+    ``log`` is ``"sessions"``, ``"user_day_activity"`` or ``"ip_crowding"``.
+    Later reads start from the compaction and skip the batches it covers, so
+    their cost no longer grows with the number of micro-batches. Nothing is
+    deleted; the covered batch folders can be archived by the operator.
+    """
+    schema, keys = UPDATE_LOGS[log]
+    batches = [_batch_of(p) for p in _committed_batches(spark, sink)]
+    if not batches:
+        return None
+    upto = max(batches)
+    current = _latest(spark, sink, schema, keys).withColumn("batch_id", F.lit(upto).cast("long"))
+    target = os.path.join(sink, COMPACTED, f"upto={upto:09d}-{uuid.uuid4().hex[:8]}")
+    current.write.mode("errorifexists").parquet(target)
+    return target
+
+
 def _run_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     base = scratch_path(spark, name)
     return os.path.join(base, "sink"), os.path.join(base, "checkpoint")
@@ -301,3 +346,11 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     start_sessions(spark, table_path(data_dir, "op_train"), table_path(data_dir, "txn_train"),
                    sink, checkpoint).awaitTermination()
     return read_sessions(spark, sink)
+
+
+# Update logs by name: row schema and key columns.
+UPDATE_LOGS = {
+    "sessions": (SESSION_ROWS, ["UID"]),
+    "user_day_activity": (DAY_ACTIVITY, ["UID", "day"]),
+    "ip_crowding": (IP_USER, ["ip1", "UID"]),
+}

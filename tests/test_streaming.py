@@ -22,7 +22,7 @@ def _feed(src: str, dest: str, pieces: range) -> None:
         pq.write_table(table.slice(i * size, size), os.path.join(dest, f"part-{i:03d}.parquet"))
 
 
-def _run_twice(tmp_path, tables, start):
+def _run_twice(tmp_path, tables, start, between=None):
     """Feed half the files, run to the end of input, feed the rest, run again."""
     folder = data_dir("odd")
     dirs = {t: str(tmp_path / t) for t in tables}
@@ -31,6 +31,8 @@ def _run_twice(tmp_path, tables, start):
         for t in tables:
             _feed(os.path.join(folder, f"{t}.parquet"), dirs[t], half)
         start(dirs, sink, checkpoint).awaitTermination()
+        if between is not None and half.start == 0:
+            between(sink)
     return folder, sink
 
 
@@ -43,6 +45,18 @@ def test_sessions(spark, tmp_path):
     assert_frames_match(got, want, ["UID", "period"])
 
 
+def test_sessions_after_compaction(spark, tmp_path):
+    folder, sink = _run_twice(
+        tmp_path, ["op_train", "txn_train"],
+        lambda d, s, c: jobs.start_sessions(spark, d["op_train"], d["txn_train"], s, c),
+        between=lambda s: jobs.compact_update_log(spark, s, "sessions"))
+    assert os.listdir(os.path.join(sink, jobs.COMPACTED))
+    got = jobs.read_sessions(spark, sink).toPandas()
+    want = duck(folder).execute(
+        f"SELECT UID, period, start_minute, end_minute, op_events, txn_events FROM ({logs.SESSION_TABLE_SQL})").df()
+    assert_frames_match(got, want, ["UID", "period"])
+
+
 def test_user_day_activity(spark, tmp_path):
     folder, sink = _run_twice(tmp_path, ["op_train", "txn_train"], lambda d, s, c: jobs.start_user_day_activity(
         spark, d["op_train"], d["txn_train"], s, c))
