@@ -31,7 +31,7 @@ from riskweave.operators.components import connected_components
 from riskweave.session import checkpoint_root
 
 #: Fingerprints that a shard aims at; more are searched in blocks of this size.
-SHARD_ROWS = 24_000
+SHARD_ROWS = 8_000
 #: Fingerprints that the tree is built on.
 TREE_SAMPLE = 20_000
 #: A branch is split on no fewer sampled fingerprints than this.
