@@ -61,7 +61,10 @@ class BoundaryBPE:
         return packed_ids([t.id for t in self._merge(fragment)])
 
     def _encode_piece(self, piece: str) -> bytes:
-        return b"".join(map(self._fragments.__getitem__, self.fragments(piece)))
+        fragments = self.fragments(piece)
+        if len(fragments) == 1:
+            return self._encode_fragment(fragments[0])
+        return b"".join(map(self._fragments.__getitem__, fragments))
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as little-endian unsigned 32-bit numbers."""
@@ -100,7 +103,8 @@ def token_ids(text: Column | str, vocabulary_path: str) -> Column:
         ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype("int32")
         return pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
-    return encode(F.col(text) if isinstance(text, str) else text)
+    # Not marked deterministic, or Spark would encode again for every use of the ids.
+    return encode.asNondeterministic()(F.col(text) if isinstance(text, str) else text)
 
 
 def token_text(ids: Column | str, vocabulary_path: str) -> Column:
