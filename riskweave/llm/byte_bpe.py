@@ -30,6 +30,10 @@ PIECE = piece_patterns(
     rf"{CONTRACTION}| ?LETTER+| ?NUMBER+| ?{OTHER}+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 
+#: Texts whose ids are put together at a time.
+BATCH_TEXTS = 1000
+
+
 class BoundaryBPE:
     """Encodes and decodes with one vocabulary; see the module text for the method."""
 
@@ -92,19 +96,29 @@ def _vocabulary(path: str) -> str:
     return text
 
 
+def _encoded(codec: BoundaryBPE, texts: pa.Array) -> pa.Array:
+    """The ids of a batch of texts as an Arrow list column."""
+    parts = []
+    for at in range(0, max(1, len(texts)), BATCH_TEXTS):
+        ids = [codec.encode(t.as_py() or "") for t in texts[at:at + BATCH_TEXTS]]
+        ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype("int32")
+        parts.append(pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<i4"))))
+    return pa.concat_arrays(parts)
+
+
+def _decoded(codec: BoundaryBPE, ids: pa.Array) -> pa.Array:
+    return pa.array((codec.decode(a.values.to_pylist() if a.is_valid else []) for a in ids), pa.string())
+
+
 def token_ids(text: Column | str, vocabulary_path: str) -> Column:
     """``array<int>``: the ids of each whole text; null and empty texts give an empty array."""
     vocabulary = _vocabulary(vocabulary_path)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary)
-        ids = [codec.encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype("int32")
-        return pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        return _encoded(_codec(vocabulary), texts)
 
-    # Not marked deterministic, or Spark would encode again for every use of the ids.
-    return encode.asNondeterministic()(F.col(text) if isinstance(text, str) else text)
+    return encode(F.col(text) if isinstance(text, str) else text)
 
 
 def token_text(ids: Column | str, vocabulary_path: str) -> Column:
@@ -113,13 +127,28 @@ def token_text(ids: Column | str, vocabulary_path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary)
-        return pa.array([codec.decode(a.values.to_pylist() if a.is_valid else []) for a in arrays],
-                        pa.string())
+        return _decoded(_codec(vocabulary), arrays)
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)
 
 
+def round_trip(text: Column | str, vocabulary_path: str) -> Column:
+    """``struct<ids, text>``: the ids of each whole text and the text decoded from them.
+
+    Takes half the work of ``token_text(token_ids(...))`` beside ``token_ids``,
+    for which Spark encodes twice.
+    """
+    vocabulary = _vocabulary(vocabulary_path)
+
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        codec = _codec(vocabulary)
+        ids = _encoded(codec, texts)
+        return pa.StructArray.from_arrays([ids, _decoded(codec, ids)], names=["ids", "text"])
+
+    return both(F.col(text) if isinstance(text, str) else text)
+
+
 def document_token_digests(spark: SparkSession, data_dir: str,
                            vocabulary_path: str | None = None) -> DataFrame:
     """Per document: token count, digest of its ids and digest of the text decoded from them.
@@ -128,9 +157,9 @@ def document_token_digests(spark: SparkSession, data_dir: str,
     digests do. Null texts count as empty; repeated documents give repeated rows.
     """
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    ids = (spark.read.parquet(os.path.join(data_dir, "documents.parquet"))
-           .select("doc_id", token_ids("text", path).alias("ids")))
-    return ids.select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(token_text("ids", path).cast("binary"), 256).alias("decoded_sha256"))
+    coded = (spark.read.parquet(os.path.join(data_dir, "documents.parquet"))
+             .select("doc_id", round_trip("text", path).alias("coded")))
+    return coded.select(
+        "doc_id", F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("coded.ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"))

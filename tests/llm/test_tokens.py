@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from riskweave.llm.byte_bpe import BoundaryBPE, token_ids, token_text
+from riskweave.llm.byte_bpe import BoundaryBPE, round_trip, token_ids, token_text
 from riskweave.llm.packing import WordBPE, difference, fill_windows, pack
 
 BYTES, WORDS = (os.path.join(os.environ["TOKENIZER_DIR"], f"{n}.json") for n in ("byte_bpe_50k", "word_bpe_49k"))
@@ -55,6 +55,8 @@ def test_columns_round_trip(table):
         "text", "ids", token_text("ids", BYTES).alias("back")).collect()
     assert len(got) == len(ODD)
     assert all(r.back == (r.text or "") for r in got)
+    both = rows.select("text", round_trip("text", BYTES).alias("b")).collect()
+    assert sorted((r.b.text, r.b.ids) for r in both) == sorted((r.back, r.ids) for r in got)
     assert table([], "doc_id bigint, text string").select(token_ids("text", BYTES)).count() == 0
 
 
