@@ -105,10 +105,13 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
               .groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"))
     # Rows are dealt by payload and id together, so copies of one page do not crowd one file.
     place = F.concat_ws(":", "digest", F.col("id").cast("string"))
-    later = (sums.join(firsts, "digest").where("id > first").select(place.alias("place"), "first").distinct())
+    later = sums.join(firsts, "digest").where("id > first").select(place.alias("place"), "first").distinct().checkpoint()
     files = max(1, -(-(sums.agg(F.sum("bytes")).first()[0] or 0) // FILE_BYTES))
     placed = rows.withColumn("digest", F.sha1("html")).withColumn("place", place).drop("digest")
-    joined = placed.repartition(files, "place").join(later.repartition(files, "place"), "place", "left")
+    placed = placed.repartition(files, "place")
+    # A join that finds its other side empty would deal all pages out a second time.
+    joined = (placed.withColumn("first", F.lit(None)) if later.isEmpty()
+              else placed.join(later.repartition(files, "place"), "place", "left"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def records() -> Iterator[bytes]:
