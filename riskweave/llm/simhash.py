@@ -31,7 +31,7 @@ from riskweave.operators.components import connected_components
 from riskweave.session import checkpoint_root
 
 #: Fingerprints that a shard aims at; more are searched in blocks of this size.
-SHARD_ROWS = 8_000
+SHARD_ROWS = 40_000
 #: Fingerprints that the tree is built on.
 TREE_SAMPLE = 20_000
 #: A branch is split on no fewer sampled fingerprints than this.
@@ -153,7 +153,7 @@ def _groups(prints: DataFrame, bits: int) -> DataFrame:
         return pd.DataFrame({"a": rows["node"], "b": first})[rows["node"] != first]
 
     shards = prints.select("fp", "node").mapInArrow(deal, "shard int, fp bigint, node bigint")
-    links = (in_blocks(shards, "shard", F.col("fp"), SHARD_ROWS * 2)
+    links = (in_blocks(shards, "shard", F.col("fp"), SHARD_ROWS)
              .groupBy("shard", "block_a", "block_b").applyInPandas(search, "a bigint, b bigint"))
     return connected_components(links)
 
