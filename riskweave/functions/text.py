@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskweave.functions.clock import WHITE_SPACE
+
 # Brand prefixes kept as they are when a model token starts with them.
 BRAND_PREFIXES = ["IPHONE", "OPPO", "VIVO", "GN"]
 
@@ -33,13 +35,15 @@ def version_part(version: Column, n: int = 1) -> Column:
     The component is trimmed; anything that is not all digits (or a null
     version) gives null. '7.0.5-rc1' has major 7, 'beta' none.
     """
-    part = F.trim(F.split_part(version, F.lit("."), F.lit(n)))
+    part = F.btrim(F.split_part(version, F.lit("."), F.lit(n)), F.lit(WHITE_SPACE))
     return F.when(part.rlike("^[0-9]+$"), part.try_cast("int"))
 
 
 def amount_text(amount: Column) -> Column:
-    """An amount as text: its shortest round-trip decimal, e.g. 100.0 or 12.5."""
-    return amount.cast("string")
+    """An amount as text: its shortest round-trip decimal without an exponent, e.g. 100.0 or 0.0005."""
+    text = amount.cast("string")
+    plain = F.regexp_replace(amount.cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
 
 
 def safe_ratio(num: Column, den: Column) -> Column:

@@ -21,8 +21,9 @@ Plan shape, chosen for scale:
   by n, instead of one row per event.
 * A key value shared by very many users (a gateway IP, a success flag) is
   salted in that join, so its users spread over many tasks.
-* Standard deviations are two-pass (mean first, then squared deviations) to
-  avoid the cancellation of a sum-of-squares formula.
+* Inner standard deviations use Spark's own aggregate, which merges means and
+  squared deviations; outer ones are two-pass. Neither suffers the cancellation
+  of a sum-of-squares formula.
 """
 
 from __future__ import annotations
@@ -46,31 +47,20 @@ def inner_stats(rows: DataFrame, pairs: list[tuple[str, str]], value_type: str =
                 stats: list[str] | None = None) -> DataFrame:
     """Per (key, kv, column): the requested inner statistics of ``value``."""
     stats = stats or ["count", "nd"]
-    cells = (long_pairs(rows, pairs, value_type)
-             .groupBy("key", "kv", "column", "value").agg(F.count("*").alias("r")))
-    numeric = any(s in stats for s in ("std", "max", "min", "sum", "mean"))
+    cells = long_pairs(rows, pairs, value_type)
     known = F.col("value").isNotNull()
-    aggs = {
-        "count": F.sum(F.when(known, F.col("r")).otherwise(0)),
-        "nd": F.count("value"),
-        "nulls": F.sum(F.when(known, 0).otherwise(F.col("r"))),
-    }
-    if numeric:
-        group = Window.partitionBy("key", "kv", "column")
-        wsum = F.sum(F.when(known, F.col("r") * F.col("value"))).over(group)
-        wn = F.sum(F.when(known, F.col("r"))).over(group)
-        cells = cells.withColumn("_mean", wsum / wn)
-        aggs.update({
-            "max": F.max("value"),
-            "min": F.min("value"),
-            "sum": F.coalesce(F.sum(F.col("r") * F.col("value")), F.lit(0.0)),
-            "mean": F.first("_mean", ignorenulls=True),
-            "std": F.when(F.sum(F.when(known, F.col("r"))) > 1,
-                          F.sqrt(F.sum(F.col("r") * (F.col("value") - F.col("_mean")) ** 2)
-                                 / (F.sum(F.when(known, F.col("r"))) - 1))),
-        })
-    return cells.groupBy("key", "kv", "column").agg(
-        *[aggs[s].cast("double").alias(s) for s in stats])
+    if set(stats) <= {"count", "nd", "nulls"}:
+        counted = cells.groupBy("key", "kv", "column", "value").agg(F.count("*").alias("r"))
+        aggs = {"count": F.sum(F.when(known, F.col("r")).otherwise(0)), "nd": F.count("value"),
+                "nulls": F.sum(F.when(known, 0).otherwise(F.col("r")))}
+    else:
+        # With a distinct count among them, Spark itself first groups by value,
+        # so the rows of a hot key value are spread over tasks here too.
+        counted = cells
+        aggs = {"count": F.count("value"), "nd": F.count_distinct("value"), "nulls": F.count_if(~known),
+                "max": F.max("value"), "min": F.min("value"), "sum": F.coalesce(F.sum("value"), F.lit(0.0)),
+                "mean": F.avg("value"), "std": F.stddev_samp("value")}
+    return counted.groupBy("key", "kv", "column").agg(*[aggs[s].cast("double").alias(s) for s in stats])
 
 
 def user_keys(rows: DataFrame, keys: list[str], users: DataFrame | None = None) -> DataFrame:
@@ -97,17 +87,16 @@ def join_inner(weights: DataFrame, inner: DataFrame, hot_users: int = HOT_USERS,
 
     A gateway IP or a two-valued flag can be carried by most users; its
     weight rows are spread over ``salts`` join keys by a hash of UID and its
-    few inner rows are copied to each. Only values with more than
-    ``hot_users`` users are salted, so their list holds at most
-    (weight rows / hot_users) entries and is broadcast.
+    few inner rows are copied to each. The list of hot values grows with the
+    data, so how it is joined is left to the planner.
     """
     hot = (weights.groupBy("key", "kv").agg(F.count("*").alias("_users"))
            .filter(F.col("_users") > hot_users).select("key", "kv", F.lit(True).alias("_hot")))
-    w = (weights.join(F.broadcast(hot), ["key", "kv"], "left")
+    w = (weights.join(hot, ["key", "kv"], "left")
          .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("UID"), F.lit(salts)))
                      .otherwise(F.lit(0).cast("bigint")))
          .drop("_hot"))
-    i = (inner.join(F.broadcast(hot), ["key", "kv"], "left")
+    i = (inner.join(hot, ["key", "kv"], "left")
          .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0).cast("bigint"),
                                                                          F.lit(salts - 1).cast("bigint")))
                                         .otherwise(F.array(F.lit(0).cast("bigint")))))

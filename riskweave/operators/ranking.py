@@ -27,9 +27,10 @@ def ranked(df: DataFrame, order: list[Column], groups: list[str] | None = None,
     sums = sums or {}
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without a number, adaptive execution merges small ranges, so a small table gets few.
+    n = [partitions] if partitions else []
     base = df.withColumns({f"_v_{k}": v for k, v in sums.items()}) if sums else df
-    parted = base.repartitionByRange(n, *[F.col(g) for g in groups], *order).checkpoint(eager=True)
+    parted = base.repartitionByRange(*n, *[F.col(g) for g in groups], *order).checkpoint(eager=True)
     parted = parted.withColumn("_pid", F.spark_partition_id())
     local = Window.partitionBy("_pid", *groups).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

@@ -14,8 +14,8 @@ Two families:
   slots a user touches are, over all users of the same population.
 
 Training and scoring populations are computed separately (their days restart)
-and stacked with a ``split`` column. Users without events have no rows; the
-model stage fills their features.
+and stacked with a ``split`` column. Users without events have their event
+counts, which are 0, and no other rows; the model stage fills the rest.
 """
 
 from __future__ import annotations
@@ -30,8 +30,14 @@ from riskweave.plans import context, logs, profile
 
 Block = Callable[..., DataFrame]
 
+
+def event_counts(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
+    """Operations and payments of every user of the population, 0 where there are none."""
+    return logs.user_event_counts(spark, data_dir, population).fillna(0, ["op_events", "txn_events"])
+
+
 PROFILE_BLOCKS: dict[str, Block] = {
-    "counts": logs.user_event_counts,
+    "counts": event_counts,
     "ratio": logs.user_txn_op_ratio,
     "columns": profile.user_column_profile,
     "amount": profile.user_amount_stats,
@@ -48,6 +54,7 @@ PROFILE_BLOCKS: dict[str, Block] = {
 }
 
 CONTEXT_BLOCKS: dict[str, Block] = {
+    "counts": event_counts,
     "columns": profile.user_column_profile,
     "numeric": profile.user_numeric_profile,
     "nulls": profile.user_null_profile,

@@ -123,16 +123,15 @@ SELECT merchant, rate, rank FROM ({MERCHANT_RISK_RANKING_SQL}) WHERE rank <= 50
 
 def override_job(spark: SparkSession, scores: DataFrame, users: DataFrame, table: str,
                  score_file: str | None = None) -> DataFrame:
-    """Load ``scores`` into a score table, upsert Tag 1 for ``users`` and return the table.
+    """Load ``scores`` into a score table, then Tag 1 for ``users``, and return the table.
 
-    Only the users whose score changes are upserted. With ``score_file`` the
-    final table is also written as a headered ``UID,Tag`` CSV folder.
+    Both steps write a whole version of the table. Every run replaces the table by its own scores and list: users who left
+    either since an earlier run do not linger. With ``score_file`` the table is
+    also written as a headered ``UID,Tag`` CSV folder.
     """
-    if sinks.current_scores(spark, table) is None:
-        sinks.upsert_scores(spark, table, scores)
-    current = sinks.current_scores(spark, table)
-    changed = current.join(users.select("UID"), "UID", "left_semi").withColumn("Tag", F.lit(1.0))
-    final = sinks.upsert_scores(spark, table, changed)
+    sinks.write_version(spark, scores.write, table)
+    sinks.write_version(spark, R.override_scores(sinks.current_scores(spark, table), users).write, table)
+    final = sinks.current_scores(spark, table)
     if score_file:
         sinks.write_scores(final, score_file)
     return final

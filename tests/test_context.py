@@ -42,3 +42,14 @@ def test_salted_join_matches_plain_join(spark):
         salted = key_context(op, pairs, ["count", "nd"], outer=outer, hot_users=1)
         assert salted.filter(F.col("UID").isNull()).count() == 0
         assert_frames_match(salted.toPandas(), plain, ["UID", "key", "column"])
+
+
+def test_numeric_statistics_of_a_small_log(spark):
+    # Made-up balances: merchant m has 1, 1, 4 and a missing one, merchant n only a missing one.
+    from riskweave.operators.context import inner_stats
+    rows = spark.createDataFrame([(1, "m", 1.0), (2, "m", 1.0), (3, "m", 4.0), (3, "m", None), (4, "n", None)],
+                                 "UID bigint, merchant string, bal double")
+    got = inner_stats(rows, [("merchant", "bal")], "double", ["count", "nd", "nulls", "std", "max", "min", "sum", "mean"])
+    assert "Window" not in got._jdf.queryExecution().executedPlan().toString()
+    found = {r.kv: tuple(r)[3:] for r in got.collect()}
+    assert found == {"m": (3.0, 2.0, 1.0, 3 ** 0.5, 4.0, 1.0, 6.0, 2.0), "n": (0.0, 0.0, 1.0, None, None, None, 0.0, None)}
