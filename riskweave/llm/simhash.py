@@ -36,6 +36,8 @@ SHARD_ROWS = 40_000
 TREE_SAMPLE = 20_000
 #: A branch is split on no fewer sampled fingerprints than this.
 LEAST_SAMPLE = 64
+#: Sampled fingerprints that are tried as the vantage point of a branch.
+VANTAGES = 24
 #: Shingles of one text that are counted at a time.
 COUNTED_SHINGLES = 200_000
 
@@ -76,20 +78,24 @@ def fingerprints(text: Column | str, words: int = 3, seed: int = 42) -> Column:
 def build_tree(sample: np.ndarray, rows: int, bits: int, shard_rows: int = SHARD_ROWS) -> list[tuple]:
     """Nodes ``(vantage, radius, inner, outer)``; a branch is a node number, or ``-1 - shard``.
 
-    A branch is split until its share of ``rows`` fits a shard. The radius is
-    the one with the least work left, the squares of both branches' sizes; a
-    branch that no radius makes smaller stays one shard.
+    A branch is split until its share of ``rows`` fits a shard. Of some vantage
+    points and all radii, those with the least work left are taken: the least
+    sum of the squares of both branches' sizes. A branch that none of them
+    makes smaller stays one shard.
     """
     nodes, shards, open_ = [], 0, [(sample, None)]
     while open_:
         own, slot = open_.pop()
         split = None
         if len(own) >= LEAST_SAMPLE and len(own) / len(sample) * rows > shard_rows:
-            away = np.bitwise_count(own ^ own[0])
-            beyond = [((away <= r + bits).sum(), (away > r).sum(), r) for r in range(64)]
-            inner, outer, radius = min(beyond, key=lambda x: int(x[0]) ** 2 + int(x[1]) ** 2)
-            if max(inner, outer) < 0.9 * len(own):
-                split = (own[0], radius, away)
+            choices = []
+            for vantage in own[:VANTAGES]:
+                within = np.cumsum(np.bincount(np.bitwise_count(own ^ vantage), minlength=65 + bits))
+                choices += [(int(within[r + bits]) ** 2 + int(len(own) - within[r]) ** 2, r, int(vantage)) for r in range(64)]
+            _, radius, vantage = min(choices)
+            away = np.bitwise_count(own ^ np.uint64(vantage))
+            if max((away <= radius + bits).sum(), (away > radius).sum()) < 0.9 * len(own):
+                split = (np.uint64(vantage), radius, away)
         name = len(nodes) if split else -1 - shards
         if slot:
             nodes[slot[0]][slot[1]] = name
@@ -152,8 +158,8 @@ def _groups(prints: DataFrame, bits: int) -> DataFrame:
         first = rows["node"].groupby(found).transform("min")
         return pd.DataFrame({"a": rows["node"], "b": first})[rows["node"] != first]
 
-    shards = prints.select("fp", "node").mapInArrow(deal, "shard int, fp bigint, node bigint")
-    links = (in_blocks(shards, "shard", F.col("fp"), SHARD_ROWS)
+    shards = prints.select("fp", "node").mapInArrow(deal, "shard int, fp bigint, node bigint").checkpoint()
+    links = (in_blocks(shards, "shard", F.col("fp"), 2 * SHARD_ROWS)
              .groupBy("shard", "block_a", "block_b").applyInPandas(search, "a bigint, b bigint"))
     return connected_components(links)
 
