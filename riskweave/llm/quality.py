@@ -104,7 +104,8 @@ def fit_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
     chosen = (labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
               .select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
               .distinct().orderBy(F.xxhash64("id"), "label").limit(rows))
-    known = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id")
+    # At most ``rows`` ids and labels: sent to the texts, so that no text is shuffled.
+    known = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
              .select("label", text_statistics(F.col("text")).alias("stats")).checkpoint())
     share = known.agg(F.avg("label")).first()[0]
     if share is None or share in (0, 1):
