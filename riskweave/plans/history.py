@@ -3,8 +3,9 @@
 For each device, network or place value and day, the rate is the share of
 payments among that value's events on earlier days: a value that mostly paid
 in the past is a cash-out point. Day 1 uses its own events, and a value with
-no earlier events has rate 0. Rates are rounded to 5 places, half to even,
-on the shortest decimal form of the ratio (0.290625 gives 0.29062).
+no earlier events has rate 0. Rates are rounded to 5 places in double
+arithmetic: times 100000, to the nearest whole number (half to even), divided
+by 100000.
 
 Plan shape: events become daily counts per (column, value, day) with
 map-side partial counts, so the running window per value sees at most one row
@@ -41,7 +42,7 @@ def daily_rates(long: DataFrame) -> DataFrame:
     rate = (F.when(F.col("day") == 1, F.col("txns") / F.col("events"))
             .when(prev_events > 0, prev_txns / prev_events)
             .otherwise(F.lit(0.0)))
-    return daily.select("column", "value", "day", F.bround(rate, 5).alias("rate"))
+    return daily.select("column", "value", "day", (F.rint(rate * 100000) / 100000).alias("rate"))
 
 
 def historical_txn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +63,8 @@ _DAILY_SQL = f"""
 
 HISTORICAL_TXN_RATE_SQL = f"""
 SELECT "column", value, day,
-       CAST(round_even(CAST(CAST(CASE WHEN day = 1 THEN txns / events
-                                      WHEN coalesce(pe, 0) > 0 THEN pt / pe ELSE 0.0 END
-                                 AS VARCHAR) AS DECIMAL(38, 18)), 5) AS DOUBLE) AS rate
+       round_even(CAST(CASE WHEN day = 1 THEN txns / events
+                            WHEN coalesce(pe, 0) > 0 THEN pt / pe ELSE 0.0 END AS DOUBLE) * 100000, 0) / 100000 AS rate
 FROM (SELECT *, sum(events) OVER w AS pe, sum(txns) OVER w AS pt FROM {_DAILY_SQL}
       WINDOW w AS (PARTITION BY "column", value ORDER BY day
                    RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))

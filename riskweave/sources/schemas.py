@@ -29,6 +29,10 @@ TRANSACTIONS = _struct(
     ("market_code", S), ("market_type", S), ("ip1_sub", S),
 )
 
+# Event feeds: deliveries of log events, the same event more than once at times.
+OPERATION_FEED = T.StructType([T.StructField("event_id", L), *OPERATIONS])
+TRANSACTION_FEED = T.StructType([T.StructField("event_id", L), *TRANSACTIONS])
+
 TAGS = _struct(("UID", L), ("Tag", I))
 USER_SCORES = _struct(("UID", L), ("Tag", D))
 MODEL_SCORES = _struct(("UID", L), ("model", S), ("fold", I), ("score", D))
@@ -40,6 +44,8 @@ TABLES: dict[str, T.StructType] = {
     "op_score": OPERATIONS,
     "txn_train": TRANSACTIONS,
     "txn_score": TRANSACTIONS,
+    "op_feed": OPERATION_FEED,
+    "txn_feed": TRANSACTION_FEED,
     "tag_train": TAGS,
     "score_roster": USER_SCORES,
     "prior_scores": USER_SCORES,

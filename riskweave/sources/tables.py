@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from riskweave.sources.schemas import TABLES
 
@@ -24,19 +25,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a headered CSV export of a known table under its declared schema.
+def read_csv_table(spark: SparkSession, path: str, name: str, malformed: str | None = None) -> DataFrame:
+    """Read headered CSV files of a known table under its declared schema.
 
-    White space inside fields is kept. CSV has one empty marker, so empty
-    text and null both read back as null.
+    Columns are matched by their header names and come back in declared order;
+    files of one folder must agree in their header. Quoted texts may hold
+    commas, line breaks and doubled quotes, and white space is kept. CSV has
+    one empty marker, so empty text and null both read back as null. With
+    ``malformed``, a text column of that name holds each record that does not
+    fit the header or the types, and null for all others.
     """
-    return (spark.read.schema(TABLES[name])
-            .option("header", True)
-            .option("mode", "PERMISSIVE")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("enforceSchema", False)
-            .csv(path))
+    known = TABLES[name]
+    reader = spark.read.options(header=True, multiLine=True, escape='"', enforceSchema=False,
+                                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    schema = T.StructType([known[c] for c in reader.csv(path).columns])
+    if malformed:
+        schema = schema.add(malformed, T.StringType())
+        reader = reader.option("columnNameOfCorruptRecord", malformed)
+    return reader.schema(schema).csv(path).select(*known.names, *([malformed] if malformed else []))
 
 
 # The scoring population's tables, under the names of the training tables
