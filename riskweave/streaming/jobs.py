@@ -42,13 +42,12 @@ from riskweave.sources.sinks import is_complete, is_file, list_names
 from riskweave.sources.tables import table_path
 
 SESSION_GAP = 10
-# Files per micro-batch: bounds what one batch (and one user's share of it)
-# holds in a task.
-FILES_PER_TRIGGER = 1
+#: Files per source that a micro-batch takes at most, unless the caller says otherwise.
+FILES_PER_TRIGGER = 1000
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
-                files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+                files_per_trigger: int) -> DataFrame:
     """A parquet folder, or a single parquet file, as a stream under a declared schema."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
     if is_file(spark, path):
@@ -64,11 +63,11 @@ def _write_batch(sink: str):
     return write
 
 
-def _committed_batches(spark: SparkSession, sink: str) -> list[str]:
-    """One complete attempt folder per batch (the first by name when a batch was replayed)."""
+def _committed_batches(spark: SparkSession, sink: str, after: int = -1) -> list[str]:
+    """One complete attempt folder per batch after ``after`` (the first by name when a batch was replayed)."""
     paths = []
     for name in list_names(spark, sink):
-        if not name.startswith("batch_id="):
+        if not name.startswith("batch_id=") or int(name.split("=")[1]) <= after:
             continue
         folder = os.path.join(sink, name)
         attempts = sorted(a for a in list_names(spark, folder)
@@ -100,13 +99,13 @@ def _batch_of(path: str) -> int:
     return int(os.path.basename(os.path.dirname(path)).split("=")[1])
 
 
-def _compacted(spark: SparkSession, sink: str) -> tuple[int | None, str | None]:
+def _compacted(spark: SparkSession, sink: str) -> tuple[int, str | None]:
     """The newest complete compaction: (last batch it covers, its folder)."""
     root = os.path.join(sink, COMPACTED)
     done = [(int(n.split("=")[1].split("-")[0]), os.path.join(root, n))
             for n in list_names(spark, root)
             if n.startswith("upto=") and is_complete(spark, os.path.join(root, n))]
-    return max(done) if done else (None, None)
+    return max(done) if done else (-1, None)
 
 
 def _latest(spark: SparkSession, sink: str, schema: T.StructType, keys: list[str]) -> DataFrame:
@@ -116,7 +115,7 @@ def _latest(spark: SparkSession, sink: str, schema: T.StructType, keys: list[str
     """
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     upto, base = _compacted(spark, sink)
-    paths = [p for p in _committed_batches(spark, sink) if upto is None or _batch_of(p) > upto]
+    paths = _committed_batches(spark, sink, upto)
     parts = []
     if base is not None:
         parts.append(spark.read.schema(full).parquet(base))
@@ -135,12 +134,13 @@ def compact_update_log(spark: SparkSession, sink: str, log: str) -> str | None:
     """Write the current rows of an update log as one compaction; return its folder.
 
     ``log`` is ``"sessions"``, ``"user_day_activity"`` or ``"ip_crowding"``.
-    Later reads start from the compaction and skip the batches it covers, so
-    their cost no longer grows with the number of micro-batches. Nothing is
+    Without batches since the last compaction there is nothing to write, and None is returned.
+    Later reads start from the compaction and do not open the batches it
+    covers. Nothing is
     deleted; the covered batch folders can be archived by the operator.
     """
     schema, keys = UPDATE_LOGS[log]
-    batches = [_batch_of(p) for p in _committed_batches(spark, sink)]
+    batches = [_batch_of(p) for p in _committed_batches(spark, sink, _compacted(spark, sink)[0])]
     if not batches:
         return None
     upto = max(batches)
@@ -164,11 +164,12 @@ DAY_ACTIVITY = T.StructType([
 
 
 def start_user_day_activity(spark: SparkSession, op_path: str, txn_path: str, sink: str,
-                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                            checkpoint: str, available_now: bool = True,
+                            files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
     """Running per-(UID, day) operation and payment counts and payment amount."""
-    op = read_stream(spark, op_path, OPERATIONS).select(
+    op = read_stream(spark, op_path, OPERATIONS, files_per_trigger).select(
         "UID", "day", F.lit(OP).alias("type"), F.lit(None).cast("double").alias("amt"))
-    txn = read_stream(spark, txn_path, TRANSACTIONS).select(
+    txn = read_stream(spark, txn_path, TRANSACTIONS, files_per_trigger).select(
         "UID", "day", F.lit(TXN).alias("type"), F.col("trans_amt").alias("amt"))
     counts = (op.unionByName(txn)
               .filter(F.col("UID").isNotNull() & F.col("day").isNotNull())
@@ -200,13 +201,14 @@ IP_USER = T.StructType([
 
 
 def start_ip_crowding(spark: SparkSession, op_path: str, sink: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True,
+                      files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
     """Running per-(IP, user) operation counts and day range.
 
     State is keyed by (ip1, UID), so a gateway IP shared by millions of users
     spreads over every state partition instead of one.
     """
-    op = read_stream(spark, op_path, OPERATIONS)
+    op = read_stream(spark, op_path, OPERATIONS, files_per_trigger)
     pairs = (op.filter(F.col("ip1").isNotNull() & F.col("UID").isNotNull())
              .groupBy("ip1", "UID")
              .agg(F.count("*").alias("events"), F.min("day").alias("first_day"),
@@ -235,14 +237,15 @@ ALERT_COLUMNS = ["UID", "day", "time", "merchant", "trans_amt"]
 
 
 def start_blocklist_alerts(spark: SparkSession, txn_path: str, blocklist: DataFrame, sink: str,
-                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                           checkpoint: str, available_now: bool = True,
+                           files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
     """Append one alert per incoming payment whose merchant is on the blocklist.
 
     Merchants match after trimming white space and ignoring case; the
     blocklist is a static table joined to every micro-batch.
     """
     keys = blocklist_keys(blocklist)
-    txn = read_stream(spark, txn_path, TRANSACTIONS)
+    txn = read_stream(spark, txn_path, TRANSACTIONS, files_per_trigger)
     alerts = (txn.withColumn("_mkey", normalised_merchant(F.col("merchant")))
               .join(keys, "_mkey").select(*ALERT_COLUMNS))
     writer = (alerts.writeStream.format("parquet").outputMode("append")
@@ -319,14 +322,15 @@ def _update_sessions(key: tuple, batches: Iterator[pd.DataFrame],
 
 
 def start_sessions(spark: SparkSession, op_path: str, txn_path: str, sink: str, checkpoint: str,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True,
+                   files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
     """Running activity sessions per user; every micro-batch re-emits the touched users' sessions.
 
     A late event can merge two sessions or renumber later ones, so the whole
     session list of a touched user is emitted and replaces the previous one.
     """
     def side(path: str, schema: T.StructType, kind: int) -> DataFrame:
-        return read_stream(spark, path, schema).select("UID", "day", "time", F.lit(kind).alias("type"))
+        return read_stream(spark, path, schema, files_per_trigger).select("UID", "day", "time", F.lit(kind).alias("type"))
 
     events = with_time_fields(side(op_path, OPERATIONS, OP).unionByName(side(txn_path, TRANSACTIONS, TXN)))
     rows = (events.filter(F.col("UID").isNotNull() & F.col("minute_index").isNotNull())

@@ -38,7 +38,7 @@ def _run_twice(tmp_path, tables, start, between=None):
 
 def test_sessions(spark, tmp_path):
     folder, sink = _run_twice(tmp_path, ["op_train", "txn_train"], lambda d, s, c: jobs.start_sessions(
-        spark, d["op_train"], d["txn_train"], s, c))
+        spark, d["op_train"], d["txn_train"], s, c, files_per_trigger=1))
     got = jobs.read_sessions(spark, sink).toPandas()
     want = duck(folder).execute(
         f"SELECT UID, period, start_minute, end_minute, op_events, txn_events FROM ({logs.SESSION_TABLE_SQL})").df()
@@ -48,7 +48,7 @@ def test_sessions(spark, tmp_path):
 def test_sessions_after_compaction(spark, tmp_path):
     folder, sink = _run_twice(
         tmp_path, ["op_train", "txn_train"],
-        lambda d, s, c: jobs.start_sessions(spark, d["op_train"], d["txn_train"], s, c),
+        lambda d, s, c: jobs.start_sessions(spark, d["op_train"], d["txn_train"], s, c, files_per_trigger=1),
         between=lambda s: jobs.compact_update_log(spark, s, "sessions"))
     assert os.listdir(os.path.join(sink, jobs.COMPACTED))
     got = jobs.read_sessions(spark, sink).toPandas()
@@ -59,7 +59,7 @@ def test_sessions_after_compaction(spark, tmp_path):
 
 def test_user_day_activity(spark, tmp_path):
     folder, sink = _run_twice(tmp_path, ["op_train", "txn_train"], lambda d, s, c: jobs.start_user_day_activity(
-        spark, d["op_train"], d["txn_train"], s, c))
+        spark, d["op_train"], d["txn_train"], s, c, files_per_trigger=1))
     got = jobs.read_user_day_activity(spark, sink).toPandas()
     want = duck(folder).execute("""
         SELECT UID, day, count(*) FILTER (WHERE t = 0) AS op_events, count(*) FILTER (WHERE t = 1) AS txn_events,
@@ -72,7 +72,7 @@ def test_user_day_activity(spark, tmp_path):
 
 def test_ip_crowding(spark, tmp_path):
     folder, sink = _run_twice(tmp_path, ["op_train"], lambda d, s, c: jobs.start_ip_crowding(
-        spark, d["op_train"], s, c))
+        spark, d["op_train"], s, c, files_per_trigger=1))
     got = jobs.read_ip_crowding(spark, sink).toPandas()
     want = duck(folder).execute("""
         SELECT ip1, count(*) AS events, count(DISTINCT UID) AS users, min(day) AS first_day,
@@ -85,7 +85,7 @@ def test_blocklist_alerts(spark, tmp_path):
     folder = data_dir("odd")
     blocklist = spark.read.parquet(os.path.join(folder, "merchant_blocklist.parquet"))
     folder, sink = _run_twice(tmp_path, ["txn_score"], lambda d, s, c: jobs.start_blocklist_alerts(
-        spark, d["txn_score"], blocklist, s, c))
+        spark, d["txn_score"], blocklist, s, c, files_per_trigger=1))
     got = jobs.read_blocklist_alerts(spark, sink).toPandas()
     want = duck(folder).execute(
         "SELECT UID, day, time, merchant, trans_amt FROM txn_score "
