@@ -21,6 +21,7 @@ counts, which are 0, and no other rows; the model stage fills the rest.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def event_counts(spark: SparkSession, data_dir: str, population: str = "train")
 PROFILE_BLOCKS: dict[str, Block] = {
     "counts": event_counts,
     "ratio": logs.user_txn_op_ratio,
-    "columns": profile.user_column_profile,
+    "columns": partial(profile.user_column_profile, brands=True),
     "amount": profile.user_amount_stats,
     "time": profile.user_time_stats,
     "share": profile.user_category_shares,
@@ -57,6 +58,7 @@ CONTEXT_BLOCKS: dict[str, Block] = {
     "counts": event_counts,
     "columns": profile.user_column_profile,
     "numeric": profile.user_numeric_profile,
+    "payments": profile.user_payment_stats,
     "nulls": profile.user_null_profile,
     "entity_op": context.entity_context_op,
     "entity_txn": context.entity_context_txn,

@@ -72,9 +72,16 @@ def _events_sql(table: str) -> str:
 # --- counts and distinct counts --------------------------------------------------------
 
 @per_spine_user
-def user_column_profile(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
-    """Per labelled user, log and column: recorded values and distinct values."""
+def user_column_profile(spark: SparkSession, data_dir: str, population: str = "train",
+                        brands: bool = False) -> DataFrame:
+    """Per labelled user, log and column: recorded values and distinct values.
+
+    With ``brands``, handset models (``device2``) are counted by brand, and a
+    missing model is a brand of its own.
+    """
     _, _, op, txn = _inputs(spark, data_dir, population)
+    if brands:
+        op, txn = (df.withColumn("device2", device_brand(F.col("device2"))) for df in (op, txn))
     parts = []
     for log, df, cols in (("op", op, OP_PROFILE_COLUMNS), ("txn", txn, TXN_PROFILE_COLUMNS)):
         long = unpivot(with_time_fields(df), ["UID"], cols)
@@ -187,6 +194,27 @@ FROM {Q.unpivot(f"(SELECT * FROM {_SPINE_SESSIONIZED_AMT} WHERE type = 1)", ['UI
 GROUP BY UID, measure
 """
 
+PAYMENT_MEASURES = ["trans_amt", "bal_amt", "hour_period", "period"]
+STAT5 = [*STAT4, "sum"]
+
+
+@per_spine_user
+def user_payment_stats(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
+    """Per labelled user with payments: extremes, mean, median and sum of amounts,
+    balance ratios, day parts and session numbers."""
+    t, users, _, _ = _inputs(spark, data_dir, population)
+    paid = _sessionized_spine(t, users, ["trans_amt", "bal"]).filter(F.col("type") == TXN)
+    paid = paid.withColumn("bal_amt", safe_ratio(F.col("bal"), F.col("trans_amt")))
+    long = unpivot(paid, ["UID"], PAYMENT_MEASURES, name="measure", cast="double")
+    return stat_block(long, ["UID", "measure"], STAT5)
+
+
+USER_PAYMENT_STATS_SQL = f"""
+SELECT UID, measure, {_stat_sql('value', STAT5)}
+FROM {Q.unpivot(f"(SELECT * FROM {_SPINE_SESSIONIZED_AMT} WHERE type = 1)", ['UID'], PAYMENT_MEASURES, 'DOUBLE', 'measure')}
+GROUP BY UID, measure
+"""
+
 
 # --- shares, nulls and top values --------------------------------------------------------
 

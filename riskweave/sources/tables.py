@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskweave.sources.schemas import TABLES
@@ -48,6 +49,8 @@ def read_csv_table(spark: SparkSession, path: str, name: str, malformed: str | N
 # The scoring population's tables, under the names of the training tables
 # they stand in for: its logs, and the roster as the user spine.
 SCORING_POPULATION = {"op_train": "op_score", "txn_train": "txn_score", "tag_train": "score_roster"}
+# The training population seen in one half of the month: first and last day of its logs.
+PERIODS = {"early": (1, 15), "late": (16, 30)}
 
 
 class Tables:
@@ -57,10 +60,13 @@ class Tables:
     scoring population (``op_train`` reads ``op_score``, ``tag_train`` reads
     the roster), so every per-user job runs unchanged on either population;
     their ``day`` values restart, so populations are never mixed in one job.
+    ``"early"`` and ``"late"`` are the training population with the events of
+    that half of the month only; days restart at 1 there too, so features of
+    both halves are comparable.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, population: str = "train"):
-        if population not in ("train", "score"):
+        if population not in ("train", "score", *PERIODS):
             raise ValueError(f"unknown population {population!r}")
         self.spark = spark
         self.data_dir = data_dir
@@ -71,4 +77,9 @@ class Tables:
             raise AttributeError(name)
         if self.population == "score":
             name = SCORING_POPULATION.get(name, name)
-        return read_table(self.spark, self.data_dir, name)
+        table = read_table(self.spark, self.data_dir, name)
+        if self.population in PERIODS and name in ("op_train", "txn_train"):
+            first, last = PERIODS[self.population]
+            table = (table.filter(F.col("day").between(first, last))
+                     .withColumn("day", (F.col("day") - (first - 1)).cast(table.schema["day"].dataType)))
+        return table

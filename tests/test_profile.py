@@ -3,13 +3,15 @@
 import pytest
 
 from riskweave.plans import profile
-from tests.conftest import check_against_sql
+from riskweave.plans import sql_fragments as Q
+from tests.conftest import assert_frames_match, check_against_sql, data_dir, duck
 
 CASES = [
     ("user_column_profile", ["UID", "log", "column"]),
     ("user_amount_stats", ["UID", "measure"]),
     ("user_time_stats", ["UID", "measure"]),
     ("user_numeric_profile", ["UID", "log", "measure"]),
+    ("user_payment_stats", ["UID", "measure"]),
     ("user_category_shares", ["UID", "log", "column", "value"]),
     ("user_null_profile", ["UID", "log", "column"]),
     ("user_top_values", ["UID", "log", "column"]),
@@ -31,3 +33,14 @@ def test_matches_sql(spark, name, keys, scale):
     job = getattr(profile, name)
     sql = getattr(profile, name.upper() + "_SQL")
     check_against_sql(spark, job, sql, scale, keys)
+
+
+def test_models_are_counted_by_brand(spark):
+    folder = data_dir("sf0.001")
+    brand = Q.brand("device2")
+    want = duck(folder).execute(
+        f"SELECT UID, count(*) AS n_values, count(DISTINCT {brand}) AS n_distinct "
+        f"FROM {Q.spine_events('op_train')} GROUP BY UID").df()
+    got = (profile.user_column_profile(spark, folder, brands=True)
+           .filter("log = 'op' AND column = 'device2'").select("UID", "n_values", "n_distinct").toPandas())
+    assert_frames_match(got, want, ["UID"])
