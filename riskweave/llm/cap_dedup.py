@@ -7,8 +7,9 @@ exact cosine. Directions are pairs of codewords, one for each half of a
 rotated vector: from two short lists of scores a vector finds all filters over
 the threshold without looking at most of the others.
 
-Several independent sets of filters make a miss unlikely. More vectors get
-more and narrower filters, so that the rows of a filter stay few.
+More vectors get more and narrower filters, so that the rows of a filter stay
+few. A pair may meet in no filter of a set, so independent sets are added until
+hardly any pair at the cosine limit is missed by all of them.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,14 @@ from riskweave.llm.vectors import matrix, most_common_length, unit, usable
 from riskweave.operators.components import connected_components
 from riskweave.session import checkpoint_root
 
-#: Independent sets of filters, and filters of a set that an average vector is in.
-SETS, FILTERS_OF_VECTOR = 4, 24
+#: Filters of a set that an average vector is in.
+FILTERS_OF_VECTOR = 24
+#: Share of the pairs at the cosine limit that may meet in no filter, and random pairs that it is computed from.
+MISSED, TRIED_PAIRS = 1e-6, 2000
+#: Where more sets would be needed, filters are made wider instead.
+MOST_SETS = 40
+#: Shorter vectors are filtered as if zeros followed, because halves of few components have few directions.
+LEAST_LENGTH = 8
 #: Vectors that an average filter aims at; it decides the number of codewords.
 FILTER_ROWS = 256
 LEAST_CODEWORDS = 128
@@ -39,29 +45,42 @@ BLOCK_ROWS = 20_000
 TILE = 1024
 
 
+def score_over(length: int, share: float) -> float:
+    """The score that a unit vector exceeds with this share of all filters.
+
+    Both codewords of a filter together have length root two, so its score is
+    root two times the cosine between two random directions.
+    """
+    if share >= 1:
+        return -np.inf
+    angle = np.linspace(0, np.pi, 500_001)
+    within = np.cumsum(np.sin(angle) ** (length - 2))
+    return 2 ** 0.5 * np.cos(np.interp(share, within / within[-1], angle))
+
+
 class CapFilters:
-    """``codewords`` squared filters in each of ``SETS`` sets, the same for the same arguments."""
-
-    def __init__(self, length: int, codewords: int, seed: int = 17):
-        draw = np.random.default_rng([seed, length, codewords])
-        half = length // 2
-        self.codewords = codewords
-        self.turns = [np.linalg.qr(draw.normal(size=(length, length)))[0] for _ in range(SETS)]
-        self.words = [[unit(draw.normal(size=(codewords, n))) if n else np.zeros((codewords, 0))
-                       for n in (half, length - half)] for _ in range(SETS)]
-        self.half = half
-        share = FILTERS_OF_VECTOR / codewords ** 2
-        self.threshold = NormalDist().inv_cdf(1 - share) * (2 / length) ** 0.5
+    """``codewords`` squared filters in each of ``sets`` sets, the same for the same arguments."""
+
+    def __init__(self, length: int, codewords: int, sets: int, seed: int = 17):
+        self.codewords, self.sets = codewords, sets
+        wide = max(length, LEAST_LENGTH)
+        self.half = wide // 2
+        self.turns, self.words = [], []
+        for part in range(sets):
+            draw = np.random.default_rng([seed, length, codewords, part])
+            self.turns.append(np.linalg.qr(draw.normal(size=(wide, wide)))[0][:length])
+            self.words.append([unit(draw.normal(size=(codewords, n))) for n in (self.half, wide - self.half)])
+        self.threshold = score_over(wide, FILTERS_OF_VECTOR / codewords ** 2)
 
     def halves(self, rows: np.ndarray, part: int) -> tuple[np.ndarray, np.ndarray]:
         """Scores of both halves of each vector with the codewords of one set."""
         turned, (a, b) = rows @ self.turns[part], self.words[part]
         return turned[:, :self.half] @ a.T, turned[:, self.half:] @ b.T
 
-    def listed(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(row, filter)`` for every filter over the threshold."""
+    def listed(self, rows: np.ndarray, sets: range | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """``(row, filter)`` for every filter over the threshold, of all sets or some."""
         found = []
-        for part in range(SETS):
+        for part in range(self.sets) if sets is None else sets:
             for at in range(0, len(rows), TILE):
                 first, second = self.halves(rows[at:at + TILE], part)
                 row, a = np.nonzero(first >= self.threshold - second.max(axis=1, keepdims=True))
@@ -71,14 +90,50 @@ class CapFilters:
         return rows_, filters
 
 
+    def missed(self, first: np.ndarray, second: np.ndarray, part: int) -> float:
+        """Share of the pairs of equal rows that meet in no filter of a set; never 0, as few pairs are tried."""
+        held = [row * self.codewords ** 2 + number % self.codewords ** 2
+                for row, number in (self.listed(rows, range(part, part + 1)) for rows in (first, second))]
+        met = np.unique(np.intersect1d(*held) // self.codewords ** 2)
+        return (len(first) - len(met) + 1) / (len(first) + 1)
+
+
 @lru_cache(maxsize=2)
-def _filters(length: int, codewords: int) -> CapFilters:
-    return CapFilters(length, codewords)
+def _filters(length: int, codewords: int, sets: int) -> CapFilters:
+    return CapFilters(length, codewords, sets)
+
+
+def pairs_at(cosine: float, length: int, count: int, seed: int = 23) -> tuple[np.ndarray, np.ndarray]:
+    """Random pairs of unit vectors with the given cosine."""
+    draw = np.random.default_rng(seed)
+    first, other = unit(draw.normal(size=(count, length))), draw.normal(size=(count, length))
+    aside = unit(other - (other * first).sum(axis=1, keepdims=True) * first)
+    return first, cosine * first + (1 - cosine ** 2) ** 0.5 * aside
+
+
+def filters_needed(length: int, vectors: int, cosine: float) -> tuple[int, int]:
+    """``(codewords, sets)`` with which at most ``MISSED`` of the pairs at ``cosine`` meet in no filter."""
+    codewords = LEAST_CODEWORDS
+    while codewords ** 2 * FILTER_ROWS < vectors * FILTERS_OF_VECTOR:
+        codewords *= 2
+    # Pairs of one component have no angle in between; two stand for them.
+    pairs = pairs_at(min(max(cosine, -1), 1), max(length, 2), TRIED_PAIRS)
+    while codewords > 4:
+        # Sets are alike and independent: the first ones tell how many it takes.
+        tried = CapFilters(max(length, 2), codewords, 3)
+        missed = np.mean([tried.missed(*pairs, part) for part in range(tried.sets)])
+        if missed ** MOST_SETS <= MISSED:
+            return codewords, int(np.ceil(np.log(MISSED) / np.log(missed)))
+        codewords //= 2
+    return 1, 1  # one filter that holds every vector
 
 
 def _meet_earlier(filters: CapFilters, a: np.ndarray, b: np.ndarray, before: int) -> np.ndarray:
     """Which pairs of a row of ``a`` and one of ``b`` share a filter with a lower number than ``before``."""
-    (row_a, in_a), (row_b, in_b) = filters.listed(a), filters.listed(b)
+    sets = range(-(-before // filters.codewords ** 2))
+    if not sets:
+        return np.zeros((len(a), len(b)), bool)
+    (row_a, in_a), (row_b, in_b) = filters.listed(a, sets), filters.listed(b, sets)
     shared = np.intersect1d(in_a[in_a < before], in_b)
     held = []
     for n, row, own in ((len(a), row_a, in_a), (len(b), row_b, in_b)):
@@ -142,7 +197,8 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     """``(id_col, n_links, component_id, kept)`` per row: its direct links and its group's smallest id.
 
     Two vectors are linked when their cosine in double precision is at least
-    ``cosine``. Equal vectors are compared once and counted each. Rows without
+    ``cosine``; of the pairs right at this limit, about one in a million
+    (``MISSED``) is not found, of nearer ones fewer. Equal vectors are compared once and counted each. Rows without
     a usable vector (see ``vectors.usable``), and vectors of another length
     than most, have no links and are groups of their own. Rows with a null id
     come back with nulls. Other columns are not carried.
@@ -154,12 +210,10 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     good = good.where(F.size("vector") == length).withColumn("same", F.struct(F.xxhash64("vector"), F.hash("vector")))
     distinct = (good.groupBy("same").agg(F.min("id").alias("node"), F.count("*").alias("copies"),
                                          F.min_by("vector", "id").alias("vector")).checkpoint())
-    codewords = LEAST_CODEWORDS
-    while codewords ** 2 * FILTER_ROWS < distinct.count() * FILTERS_OF_VECTOR:
-        codewords *= 2
+    codewords, sets = filters_needed(length, distinct.count(), cosine) if length else (1, 1)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = _filters(length, codewords)
+        filters = _filters(length, codewords, sets)
         for batch in batches:
             for at in range(0, batch.num_rows, TILE):
                 part = batch.slice(at, TILE)
@@ -171,7 +225,7 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     def search(key: tuple, rows: pa.Table) -> pa.Table:
         word, a, b = (k.as_py() for k in key)
         ids = rows["node"].to_numpy()
-        count, root = links_of(_filters(length, codewords), unit(matrix(rows["vector"], length)), ids,
+        count, root = links_of(_filters(length, codewords, sets), unit(matrix(rows["vector"], length)), ids,
                                rows["copies"].to_numpy(), rows["own"].to_numpy(), word, a == b, cosine)
         found = count > 0
         return pa.table({"a": ids[found], "b": ids[root][found], "links": count[found]})
