@@ -32,7 +32,7 @@ _TOKEN = re.compile(
     r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|select|svg|math|object|canvas)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>"
     r"|<[/!?a-z][^>]*(?:>|\Z)", re.S | re.I)
-_ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|itemprop|hidden|aria-hidden)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 
 #: Elements that lie within a line of text; all others begin and end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
@@ -46,6 +46,12 @@ CUT_WORDS = frozenset(
     "cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice popup promo promoted "
     "recommended related replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe "
     "toolbar widget".split())
+#: With one of these, a class name tells what an element has or lacks, not what it is.
+OTHER_WORDS = frozenset("has have layout no non not open with without".split())
+#: Articles in elements of these names are other people's or other pages'.
+FOREIGN_WORDS = frozenset("comment comments disqus recommended related replies respond".split())
+#: Why an element is cut: for its class words alone, or for its name or a hidden state.
+FOR_WORDS, FOR_ITSELF = 1, 2
 #: An element of the first kind ends when one of the second kind begins.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
             "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -74,22 +80,49 @@ def _hash(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data) - (1 << 63)
 
 
-def _kind(name: str, rest: str, in_article: bool) -> tuple[bool, int]:
-    """Whether an element is cut, and its rank."""
-    values = {k.lower(): references.unescape(v.strip("\"'")).lower() for k, v in _ATTRIBUTE.findall(rest)}
-    words = re.findall(r"[a-z]+", " ".join(values.get(k, "") for k in ("class", "id", "role")))
+def _kind(name: str, rest: str, in_article: bool) -> tuple[bool, frozenset[str], int]:
+    """Whether an element is cut for what it is, the words that speak for cutting it, and its rank."""
+    values = {}
+    for key, value in _ATTRIBUTE.findall(rest):
+        values.setdefault(key.lower(), references.unescape(value.strip("\"'")).lower())
+    words = set()
+    if name not in ("html", "body"):
+        for label in " ".join(values.get(k, "") for k in ("class", "id", "role")).split():
+            parts = re.findall(r"[a-z]+", label)
+            if OTHER_WORDS.isdisjoint(parts):
+                words.update(parts)
     # The header of an article holds its title, the header of a page does not.
     cut = (name in CUT or name == "header" and not in_article or "hidden" in values
-           or values.get("aria-hidden") == "true" or name not in ("html", "body") and not CUT_WORDS.isdisjoint(words))
+           or values.get("aria-hidden") == "true")
     rank = (2 if name == "article" or values.get("itemprop") == "articlebody"
             else 1 if name == "main" or values.get("role") == "main" else 0)
-    return cut, rank
+    return cut, CUT_WORDS & words, rank
 
 
-def read_page(html: str) -> Page:
-    """Blocks and subtrees of a page without its cut elements; broken markup is read as browsers do, roughly."""
+def _holders(marked: list[tuple[int, dict[int, frozenset[str]]]], empty: bool) -> frozenset[int]:
+    """Elements to keep in spite of their words, because the page's article or main part lies in them.
+
+    ``marked`` has the rank of each such part and the elements around it that
+    their words would cut. The part in the fewest of them is the page's own.
+    """
+    kept = set()
+    for rank in (1, 2):
+        around = [a for r, a in marked if r == rank and (
+            rank == 1 or empty or all(FOREIGN_WORDS.isdisjoint(words) for words in a.values()))]
+        fewest = min(map(len, around), default=0)
+        kept.update(*(a for a in around if len(a) == fewest))
+    return frozenset(kept)
+
+
+def read_page(html: str, kept: frozenset[int] = frozenset()) -> Page:
+    """Blocks and subtrees of a page without its cut elements; broken markup is read as browsers do, roughly.
+
+    Elements that begin at the places ``kept`` are not cut for their words.
+    """
     page, words, digests = Page(), [], []
-    open_: list[tuple[str, bool, int, int]] = []  # name, cut, rank, first block
+    open_: list[tuple[str, int, int, int]] = []  # name, cut, rank, first block
+    worded: list[tuple[int, int, frozenset[str]]] = []  # depth, place and words of the open elements cut for their words
+    marked: list[tuple[int, dict[int, frozenset[str]]]] = []
 
     def flush() -> None:
         block = " ".join(references.unescape("".join(words)).split())
@@ -105,6 +138,8 @@ def read_page(html: str) -> Page:
             name, cut, _, first = open_.pop()
             if not cut and first < len(digests):
                 page.subtrees.append((first, len(digests), _hash(name.encode() + b"".join(digests[first:]))))
+        while worded and worded[-1][0] >= depth:
+            worded.pop()
 
     at = 0
     for token in _TOKEN.finditer(html):
@@ -126,13 +161,22 @@ def read_page(html: str) -> Page:
         if open_ and (open_[-1][0] == "p" or name in ENDED_BY.get(open_[-1][0], ())):
             close(len(open_) - 1)
         if name not in VOID:
-            _, above, rank, _ = open_[-1] if open_ else ("", False, 0, 0)
-            cut, own = (True, 0) if above else _kind(name, token["rest"], rank == 2)
+            _, above, rank, _ = open_[-1] if open_ else ("", 0, 0, 0)
+            cut, own = above, 0
+            # Within an element that is cut for its words only, the page's article may still come.
+            if above != FOR_ITSELF:
+                always, telling, own = _kind(name, token["rest"], rank == 2)
+                if telling and token.start() not in kept:
+                    worded.append((len(open_), token.start(), telling))
+                if own and not always:
+                    marked.append((own, {place: w for _, place, w in worded}))
+                cut = FOR_ITSELF if always else FOR_WORDS if worded else 0
             open_.append((name, cut, max(rank, own), len(digests)))
     if not (open_ and open_[-1][1]):
         words.append(html[at:])
     close(0)
-    return page
+    more = _holders(marked, not page.blocks) - kept
+    return read_page(html, kept | more) if more else page
 
 
 def host_of(url: Column) -> Column:
