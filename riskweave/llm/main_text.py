@@ -5,7 +5,7 @@ Elements that are never main text by their name, role or class are cut first.
 Of what is left, every subtree is hashed and counted per host; subtrees that
 most pages of a host share are that site's template and are deleted. Copies of
 one article are not a template: pages count once for each different longest
-block. Where a page marks its article (or main part), only that is returned.
+block. Where a page marks its main part, only that and its articles are returned.
 """
 
 from __future__ import annotations
@@ -57,12 +57,16 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
             "th": {"td", "th", "tr"}, "option": {"option"}}
 
 
+#: Parts of a page that a block can lie in.
+MAIN, ARTICLE = 1, 2
+
+
 @dataclass
 class Page:
-    """Text blocks with their rank (2 article, 1 main part, 0 neither) and the subtrees over them."""
+    """Text blocks, whether each lies in a main part (1), an article (2) or both (3), and the subtrees over them."""
 
     blocks: list[str] = field(default_factory=list)
-    ranks: list[int] = field(default_factory=list)
+    parts: list[int] = field(default_factory=list)
     subtrees: list[tuple[int, int, int]] = field(default_factory=list)
 
     def signature(self) -> int:
@@ -71,17 +75,18 @@ class Page:
 
     def text(self, templates: frozenset[int] = frozenset()) -> str:
         gone = {i for first, last, name in self.subtrees if name in templates for i in range(first, last)}
-        left = [(rank, block) for i, (rank, block) in enumerate(zip(self.ranks, self.blocks)) if i not in gone]
-        best = max((rank for rank, _ in left), default=0)
-        return "\n".join(block for rank, block in left if rank == best)
+        left = [(part, block) for i, (part, block) in enumerate(zip(self.parts, self.blocks)) if i not in gone]
+        # An article alone is no bound: its title or lead may lie beside it.
+        main = any(part & MAIN for part, _ in left)
+        return "\n".join(block for part, block in left if part or not main)
 
 
 def _hash(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data) - (1 << 63)
 
 
-def _kind(name: str, rest: str, in_article: bool) -> tuple[bool, frozenset[str], int]:
-    """Whether an element is cut for what it is, the words that speak for cutting it, and its rank."""
+def _kind(name: str, rest: str, within: int) -> tuple[bool, frozenset[str], int]:
+    """Whether an element is cut for what it is, the words that speak for cutting it, and the parts it marks."""
     values = {}
     for key, value in _ATTRIBUTE.findall(rest):
         values.setdefault(key.lower(), references.unescape(value.strip("\"'")).lower())
@@ -91,24 +96,24 @@ def _kind(name: str, rest: str, in_article: bool) -> tuple[bool, frozenset[str],
             parts = re.findall(r"[a-z]+", label)
             if OTHER_WORDS.isdisjoint(parts):
                 words.update(parts)
-    # The header of an article holds its title, the header of a page does not.
-    cut = (name in CUT or name == "header" and not in_article or "hidden" in values
+    # The header of an article or main part holds its title, the header of a page does not.
+    cut = (name in CUT or name == "header" and not within or "hidden" in values
            or values.get("aria-hidden") == "true")
-    rank = (2 if name == "article" or values.get("itemprop") == "articlebody"
-            else 1 if name == "main" or values.get("role") == "main" else 0)
-    return cut, CUT_WORDS & words, rank
+    part = (ARTICLE * (name == "article" or values.get("itemprop") == "articlebody")
+            | MAIN * (name == "main" or values.get("role") == "main"))
+    return cut, CUT_WORDS & words, part
 
 
 def _holders(marked: list[tuple[int, dict[int, frozenset[str]]]], empty: bool) -> frozenset[int]:
     """Elements to keep in spite of their words, because the page's article or main part lies in them.
 
-    ``marked`` has the rank of each such part and the elements around it that
+    ``marked`` has the kind of each such part and the elements around it that
     their words would cut. The part in the fewest of them is the page's own.
     """
     kept = set()
-    for rank in (1, 2):
-        around = [a for r, a in marked if r == rank and (
-            rank == 1 or empty or all(FOREIGN_WORDS.isdisjoint(words) for words in a.values()))]
+    for kind in (MAIN, ARTICLE):
+        around = [a for part, a in marked if part & kind and (
+            kind == MAIN or empty or all(FOREIGN_WORDS.isdisjoint(words) for words in a.values()))]
         fewest = min(map(len, around), default=0)
         kept.update(*(a for a in around if len(a) == fewest))
     return frozenset(kept)
@@ -120,7 +125,7 @@ def read_page(html: str, kept: frozenset[int] = frozenset()) -> Page:
     Elements that begin at the places ``kept`` are not cut for their words.
     """
     page, words, digests = Page(), [], []
-    open_: list[tuple[str, int, int, int]] = []  # name, cut, rank, first block
+    open_: list[tuple[str, int, int, int]] = []  # name, cut, parts, first block
     worded: list[tuple[int, int, frozenset[str]]] = []  # depth, place and words of the open elements cut for their words
     marked: list[tuple[int, dict[int, frozenset[str]]]] = []
 
@@ -129,7 +134,7 @@ def read_page(html: str, kept: frozenset[int] = frozenset()) -> Page:
         words.clear()
         if block:
             page.blocks.append(block)
-            page.ranks.append(open_[-1][2] if open_ else 0)
+            page.parts.append(open_[-1][2] if open_ else 0)
             digests.append(xxhash.xxh64_digest(block))
 
     def close(depth: int) -> None:
@@ -161,17 +166,17 @@ def read_page(html: str, kept: frozenset[int] = frozenset()) -> Page:
         if open_ and (open_[-1][0] == "p" or name in ENDED_BY.get(open_[-1][0], ())):
             close(len(open_) - 1)
         if name not in VOID:
-            _, above, rank, _ = open_[-1] if open_ else ("", 0, 0, 0)
+            _, above, within, _ = open_[-1] if open_ else ("", 0, 0, 0)
             cut, own = above, 0
             # Within an element that is cut for its words only, the page's article may still come.
             if above != FOR_ITSELF:
-                always, telling, own = _kind(name, token["rest"], rank == 2)
+                always, telling, own = _kind(name, token["rest"], within)
                 if telling and token.start() not in kept:
                     worded.append((len(open_), token.start(), telling))
                 if own and not always:
                     marked.append((own, {place: w for _, place, w in worded}))
                 cut = FOR_ITSELF if always else FOR_WORDS if worded else 0
-            open_.append((name, cut, max(rank, own), len(digests)))
+            open_.append((name, cut, within | own, len(digests)))
     if not (open_ and open_[-1][1]):
         words.append(html[at:])
     close(0)

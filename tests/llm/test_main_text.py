@@ -24,3 +24,9 @@ def test_an_element_around_the_article_is_kept():
     assert read_page('<div class="widget"><main><p>Text</p></main></div><div class="widget">Other</div>').text() == "Text"
     assert read_page('<p>Text</p><div class="comments"><article>Reply</article></div>').text() == "Text"
     assert read_page('<aside><article>Aside</article></aside><p>Text</p>').text() == "Text"
+
+
+def test_title_and_lead_beside_an_article_are_kept():
+    assert read_page("<main><h1>Title</h1><p>Text</p><article>More</article></main><p>Else</p>").text() == "Title\nText\nMore"
+    assert read_page("<main><header><h1>Title</h1></header><article>Text</article></main>").text() == "Title\nText"
+    assert read_page("<header>Site</header><h1>Title</h1><article>Text</article><footer>End</footer>").text() == "Title\nText"
