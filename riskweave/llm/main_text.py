@@ -5,7 +5,7 @@ Elements that are never main text by their name, role or class are cut first.
 Of what is left, every subtree is hashed and counted per host; subtrees that
 most pages of a host share are that site's template and are deleted. Copies of
 one article are not a template: pages count once for each different longest
-block. Where a page marks its main part, only that and its articles are returned.
+block of their own, which is one that few pages of the host have. Where a page marks its main part, only that and its articles are returned.
 """
 
 from __future__ import annotations
@@ -24,7 +24,11 @@ from riskweave.session import checkpoint_root
 
 #: A subtree is a template from this share of a host's different pages on, and from this many pages on.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.6, 5
-#: Up to so many templates of all hosts together go to every executor (under 2 MB); more are joined by a shuffle.
+#: A block is no page's own from this share of a host's pages on (and from ``TEMPLATE_PAGES`` on).
+COMMON_SHARE = 0.1
+#: Shorter blocks, such as dates and counts, do not tell articles apart: copies of one differ in them too.
+OWN_CHARS = 40
+#: Up to so many templates or common blocks of all hosts go to every executor (under 2 MB); more are joined by a shuffle.
 SENT_TEMPLATES = 100_000
 
 _TOKEN = re.compile(
@@ -69,9 +73,10 @@ class Page:
     parts: list[int] = field(default_factory=list)
     subtrees: list[tuple[int, int, int]] = field(default_factory=list)
 
-    def signature(self) -> int:
-        """Names the page by its longest block."""
-        return _hash(max(self.blocks, key=len, default="").encode())
+    def long_blocks(self) -> list[int]:
+        """Hashes of the longest block and of all others that are long enough to name the page, longest first."""
+        blocks = sorted(set(self.blocks), key=lambda b: (-len(b), b))
+        return [_hash(b.encode()) for i, b in enumerate(blocks) if not i or len(b) >= OWN_CHARS]
 
     def text(self, templates: frozenset[int] = frozenset()) -> str:
         gone = {i for first, last, name in self.subtrees if name in templates for i in range(first, last)}
@@ -190,24 +195,43 @@ def host_of(url: Column) -> Column:
     return F.when(host != "", host)
 
 
+def _with_hosts(pages: DataFrame, hosts: DataFrame, items: str) -> DataFrame:
+    """Pages with the items of their host, which go to every executor if they are few."""
+    size = hosts.agg(F.coalesce(F.sum(F.size(items)), F.lit(0)) + F.count("*")).first()[0]
+    return pages.join(F.broadcast(hosts) if size <= SENT_TEMPLATES else hosts, "host", "left")
+
+
 def site_templates(pages: DataFrame, share: float = TEMPLATE_SHARE, least: int = TEMPLATE_PAGES) -> DataFrame:
     """``(host, templates)``: hashes of the subtrees that most pages of a host have, for ``(host, html)``."""
-    @F.arrow_udf("struct<page:bigint,subtrees:array<bigint>>")
+    @F.arrow_udf("struct<blocks:array<bigint>,subtrees:array<bigint>>")
     def hashed(htmls: pa.Array) -> pa.Array:
         read = [read_page(h.as_py() or "") for h in htmls]
         return pa.StructArray.from_arrays(
-            [pa.array([p.signature() for p in read], pa.int64()),
+            [pa.array([p.long_blocks() for p in read], pa.list_(pa.int64())),
              pa.array([sorted({name for _, _, name in p.subtrees}) for p in read], pa.list_(pa.int64()))],
-            names=["page", "subtrees"])
+            names=["blocks", "subtrees"])
+
+    def counted(rows: DataFrame, item: str) -> DataFrame:
+        """Pages of each host by item; null stands for the page itself, so that one pass counts both."""
+        return rows.groupBy("host", item).agg(F.count("*").alias("pages")).where(
+            F.col(item).isNull() | (F.col("pages") >= least)).checkpoint()
+
+    def frequent(seen: DataFrame, item: str, share: float) -> DataFrame:
+        """``(host, items)``: those on at least this share of the host's pages."""
+        total = seen.where(F.col(item).isNull()).select("host", F.col("pages").alias("all"))
+        return (seen.where(F.col(item).isNotNull()).join(total, "host").where(F.col("pages") >= share * F.col("all"))
+                .groupBy("host").agg(F.collect_list(item).alias(f"{item}s")))
+
+    def each(items: str) -> Column:
+        return F.explode(F.array_append(items, F.lit(None).cast("bigint")))
 
-    # Subtree null stands for the page itself, so that one pass counts both.
-    seen = (pages.where("host is not null").select("host", hashed("html").alias("h"))
-            .select("host", "h.page", F.explode(F.array_append("h.subtrees", F.lit(None).cast("bigint"))).alias("subtree"))
-            .distinct().groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(
-                F.col("subtree").isNull() | (F.col("pages") >= least)).checkpoint())
-    total = seen.where("subtree is null").select("host", F.col("pages").alias("all"))
-    return (seen.where("subtree is not null").join(total, "host").where(F.col("pages") >= share * F.col("all"))
-            .groupBy("host").agg(F.collect_list("subtree").alias("templates")))
+    read = pages.where("host is not null").select("host", hashed("html").alias("h")).select("host", "h.*").checkpoint()
+    common = frequent(counted(read.select("host", each("blocks").alias("block")), "block"), "block", COMMON_SHARE)
+    own = F.array_except("blocks", F.coalesce("common", F.array().cast("array<bigint>")))
+    named = (_with_hosts(read, common.withColumnRenamed("blocks", "common").checkpoint(), "common")
+             .select("host", F.coalesce(F.get(own, F.lit(0)), F.get("blocks", F.lit(0))).alias("page"), "subtrees"))
+    seen = counted(named.select("host", "page", each("subtrees").alias("subtree")).distinct(), "subtree")
+    return frequent(seen, "subtree", share).withColumnRenamed("subtrees", "templates")
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -221,16 +245,14 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
                          host_of(F.col(url_col)).alias("host"))
     checkpoint_root(pages.sparkSession)
     templates = site_templates(pages).checkpoint()
-    size = templates.agg(F.coalesce(F.sum(F.size("templates")), F.lit(0)) + F.count("*")).first()[0]
 
     @F.arrow_udf("string")
     def extracted(htmls: pa.Array, known: pa.Array) -> pa.Array:
         return pa.array([read_page(h.as_py() or "").text(frozenset(t.as_py() or ())) for h, t in zip(htmls, known)],
                         pa.string())
 
-    joined = pages.join(F.broadcast(templates) if size <= SENT_TEMPLATES else templates, "host", "left")
-    return joined.select(F.col("id").alias(id_col), F.col("url").alias(url_col),
-                         extracted("html", "templates").alias("text"))
+    return _with_hosts(pages, templates, "templates").select(F.col("id").alias(id_col), F.col("url").alias(url_col),
+                                                             extracted("html", "templates").alias("text"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from riskweave.llm.main_text import read_page
+from riskweave.llm.main_text import main_text, read_page
 
 
 @pytest.mark.parametrize("around", [
@@ -30,3 +30,21 @@ def test_title_and_lead_beside_an_article_are_kept():
     assert read_page("<main><h1>Title</h1><p>Text</p><article>More</article></main><p>Else</p>").text() == "Title\nText\nMore"
     assert read_page("<main><header><h1>Title</h1></header><article>Text</article></main>").text() == "Title\nText"
     assert read_page("<header>Site</header><h1>Title</h1><article>Text</article><footer>End</footer>").text() == "Title\nText"
+
+
+def texts(table, bodies):
+    rows = [(i, f"https://site.example/{i}", f"<body>{body}</body>") for i, body in enumerate(bodies)]
+    return {r.page_id: r.text for r in main_text(table(rows, "page_id bigint, url string, html string")).collect()}
+
+
+def test_a_notice_longer_than_all_articles_is_a_template(table, prose):
+    notice, articles = prose(200), [prose(20) for _ in range(12)]
+    got = texts(table, [f"<div><p>{notice}</p></div><div><p>{a}</p></div><div>Imprint</div>" for a in articles])
+    assert got == dict(enumerate(articles))
+
+
+def test_copies_of_an_article_are_no_template(table, prose):
+    article, others = prose(100), [prose(50) for _ in range(6)]
+    got = texts(table, [f"<div><p>{article}</p></div><p>{i} readers</p><div>Imprint</div>" for i in range(20)]
+                + [f"<div><p>{a}</p></div><div>Imprint</div>" for a in others])
+    assert got == dict(enumerate([f"{article}\n{i} readers" for i in range(20)] + others))
