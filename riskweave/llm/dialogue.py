@@ -72,9 +72,9 @@ def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", tur
     speakers = (rows.where((F.col("speaker") != SYSTEM)).groupBy("conversation", "speaker").agg(F.lit(1).alias("one"))
                 .select("conversation", F.col("speaker").alias("assistant")))
     order = rows.groupBy("conversation", span.alias("span")).agg(F.lit(1).alias("one")).groupBy("conversation").agg(
-        F.sort_array(F.collect_list("span")).alias("spans"))
-    pieces = (parts.join(order, "conversation").join(speakers, "conversation")
-              .select("conversation", "assistant", (F.array_position("spans", F.col("span")) - 1).cast("int").alias("part"),
+        F.sort_array(F.collect_list("span")).alias("spans")).select("conversation", F.posexplode("spans").alias("part", "span"))
+    pieces = (parts.join(order, ["conversation", "span"]).join(speakers, "conversation")
+              .select("conversation", "assistant", "part",
                       _pieces(F.col("turns"), F.col("assistant")).alias("pieces")))
     text = F.concat_ws("", F.transform("pieces", lambda p: F.concat(p["head"], p["body"], F.lit("\n"))))
     return pieces.select(F.col("conversation").alias(conversation_col), "assistant", "part",

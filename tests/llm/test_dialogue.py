@@ -25,3 +25,11 @@ def test_each_speaker_in_turn(table):
 
 def test_no_turns(table):
     assert rotate_perspectives(table([], SCHEMA)).count() == 0
+
+
+def test_a_part_carries_only_its_own_number(table):
+    rows = [(1, 10 * i, f"speaker {i % 2}", "made up") for i in range(40)]
+    got = rotate_perspectives(table(rows, "conv_id bigint, turn int, role string, text string"), part_turns=4)
+    assert sorted(r.part for r in got.collect()) == sorted([*range(40)] * 2)
+    joins = [line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+    assert any(line.count("span#") == 2 for line in joins), joins
