@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def in_blocks(rows: DataFrame, key: str, spread: Column, most: int) -> DataFrame:
+def in_blocks(rows: DataFrame, key: str | list[str], spread: Column, most: int) -> DataFrame:
     """``rows`` with ``block_a``, ``block_b`` and ``own``, to be grouped by ``(key, block_a, block_b)``.
 
     A key with up to ``most`` rows is one block. A larger one is dealt to

@@ -9,7 +9,8 @@ the threshold without looking at most of the others.
 
 More vectors get more and narrower filters, so that the rows of a filter stay
 few. A pair may meet in no filter of a set, so independent sets are added until
-hardly any pair at the cosine limit is missed by all of them.
+hardly any pair at the cosine limit is missed by all of them. Vectors of each
+length have filters of their own.
 """
 
 from __future__ import annotations
@@ -20,11 +21,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.llm.blocks import in_blocks
-from riskweave.llm.vectors import matrix, most_common_length, unit, usable
+from riskweave.llm.vectors import matrix, unit, usable
 from riskweave.operators.components import connected_components
 from riskweave.session import checkpoint_root
 
@@ -113,6 +115,8 @@ def pairs_at(cosine: float, length: int, count: int, seed: int = 23) -> tuple[np
 
 def filters_needed(length: int, vectors: int, cosine: float) -> tuple[int, int]:
     """``(codewords, sets)`` with which at most ``MISSED`` of the pairs at ``cosine`` meet in no filter."""
+    if vectors <= FILTERS_OF_VECTOR:
+        return 1, 1  # comparing all of so few takes less than filters do
     codewords = LEAST_CODEWORDS
     while codewords ** 2 * FILTER_ROWS < vectors * FILTERS_OF_VECTOR:
         codewords *= 2
@@ -198,42 +202,45 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
 
     Two vectors are linked when their cosine in double precision is at least
     ``cosine``; of the pairs right at this limit, about one in a million
-    (``MISSED``) is not found, of nearer ones fewer. Equal vectors are compared once and counted each. Rows without
-    a usable vector (see ``vectors.usable``), and vectors of another length
-    than most, have no links and are groups of their own. Rows with a null id
-    come back with nulls. Other columns are not carried.
+    (``MISSED``) is not found, of nearer ones fewer. Equal vectors are compared once and counted each. Only vectors
+    of equal length are compared. Rows without a usable vector (see
+    ``vectors.usable``) have no links and are groups of their own. Rows with a
+    null id come back with nulls. Other columns are not carried.
     """
     checkpoint_root(vectors.sparkSession)
     everyone = vectors.select(F.col(id_col).cast("bigint").alias("id"))
-    good = usable(vectors, id_col, vector_col)
-    length = most_common_length(good)
-    good = good.where(F.size("vector") == length).withColumn("same", F.struct(F.xxhash64("vector"), F.hash("vector")))
+    good = usable(vectors, id_col, vector_col).withColumn("same", F.struct("length", F.xxhash64("vector"), F.hash("vector")))
     distinct = (good.groupBy("same").agg(F.min("id").alias("node"), F.count("*").alias("copies"),
                                          F.min_by("vector", "id").alias("vector")).checkpoint())
-    codewords, sets = filters_needed(length, distinct.count(), cosine) if length else (1, 1)
+    needed = {r.length: filters_needed(r.length, r["count"], cosine)
+              for r in distinct.groupBy(F.size("vector").alias("length")).count().collect()}
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = _filters(length, codewords, sets)
         for batch in batches:
-            for at in range(0, batch.num_rows, TILE):
-                part = batch.slice(at, TILE)
-                row, number = filters.listed(unit(matrix(part.column(2), length)))
-                row, word = np.unique(np.stack([row, number // codewords]), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(word.astype(np.int32)), *part.take(pa.array(row)).columns],
-                                                 names=["word", "node", "copies", "vector"])
+            lengths = pc.list_value_length(batch.column(2))
+            for length in sorted(lengths.unique().to_pylist()):
+                filters, alike = _filters(length, *needed[length]), batch.filter(pc.equal(lengths, length))
+                for at in range(0, alike.num_rows, TILE):
+                    part = alike.slice(at, TILE)
+                    row, number = filters.listed(unit(matrix(part.column(2), length)))
+                    row, word = np.unique(np.stack([row, number // filters.codewords]), axis=1)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(word), length, np.int32)), pa.array(word.astype(np.int32)),
+                         *part.take(pa.array(row)).columns], names=["length", "word", "node", "copies", "vector"])
 
     def search(key: tuple, rows: pa.Table) -> pa.Table:
-        word, a, b = (k.as_py() for k in key)
+        length, word, a, b = (k.as_py() for k in key)
         ids = rows["node"].to_numpy()
-        count, root = links_of(_filters(length, codewords, sets), unit(matrix(rows["vector"], length)), ids,
+        count, root = links_of(_filters(length, *needed[length]), unit(matrix(rows["vector"], length)), ids,
                                rows["copies"].to_numpy(), rows["own"].to_numpy(), word, a == b, cosine)
         found = count > 0
         return pa.table({"a": ids[found], "b": ids[root][found], "links": count[found]})
 
     element = good.schema["vector"].dataType.simpleString()
     dealt = distinct.select("node", "copies", "vector").mapInArrow(
-        deal, f"word int, node bigint, copies bigint, vector {element}")
-    links = (in_blocks(dealt, "word", F.col("node"), BLOCK_ROWS).groupBy("word", "block_a", "block_b")
+        deal, f"length int, word int, node bigint, copies bigint, vector {element}")
+    links = (in_blocks(dealt, ["length", "word"], F.col("node"), BLOCK_ROWS)
+             .groupBy("length", "word", "block_a", "block_b")
              .applyInArrow(search, "a bigint, b bigint, links bigint").checkpoint())
     groups = connected_components(links)
     found = (distinct.select("same", "node", "copies")

@@ -8,7 +8,7 @@ values, and looking up the values near a query's words finds every code within
 the search radius. Those are ranked by their exact cosine.
 
 The radius is the one within which the sample's own nearest neighbours lie.
-Rows and queries meet block by block, each block with its own indexes.
+Vectors of each length have rotations and a radius of their own. Rows and queries meet block by block, each block with its own indexes.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskweave.llm.vectors import matrix, most_common_length, unit, usable
+from riskweave.llm.vectors import matrix, unit, usable
 
-#: Vectors that rotations and radius are learned on, chosen by the hash of their id.
+#: Vectors of a length that rotations and radius are learned on, chosen by the hash of their id.
 SAMPLE_ROWS = 8_000
 #: Sampled vectors whose nearest neighbours set the radius, and the share of those to be within it.
 SAMPLE_QUERIES, WITHIN = 400, 0.98
@@ -35,7 +35,7 @@ def learn_rotation(rows: np.ndarray, seed: int, bits: int = 64) -> np.ndarray:
     draw = np.random.default_rng(seed)
     length = rows.shape[1]
     # Fewer components than bits are spread over all bits, more are reduced to the main ones.
-    base = (np.linalg.svd(rows, full_matrices=False)[2][:bits].T if length > bits
+    base = (np.linalg.svd(rows, full_matrices=len(rows) < bits)[2][:bits].T if length > bits
             else np.eye(length, bits) if length == bits else np.linalg.qr(draw.normal(size=(bits, length)))[0].T)
     spread = rows @ base
     turn = np.linalg.qr(draw.normal(size=(base.shape[1],) * 2))[0]
@@ -86,24 +86,34 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
     A query never finds rows with its own id. Ties go to the smaller id. With
     fewer than ``k`` other rows all are returned. A block in which fewer than
     ``k`` codes are within the radius is searched with a larger one. Rows
-    without a usable vector (see ``vectors.usable``) or of another length than
-    most neither ask nor answer. Repeated rows answer once. Other columns are
-    not carried.
+    without a usable vector (see ``vectors.usable``) neither ask nor answer.
+    Only vectors of equal length are compared; an id with vectors of several
+    lengths has ``k`` answers for each. Repeated rows answer once. Other columns
+    are not carried.
     """
-    rows = usable(vectors, id_col, vector_col)
-    length = most_common_length(rows)
-    rows = rows.where(F.size("vector") == length)
-    asked = usable(queries, id_col, vector_col).where(F.size("vector") == length)
-    row_blocks = -(-rows.count() // BLOCK_ROWS)
-    query_blocks = -(-asked.count() // BLOCK_QUERIES)
-    sample = [r.vector for r in rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).collect()]
-    rotations, radius = [], 0
-    if sample:
-        known = unit(np.array(sample, np.float64))
+    rows, asked = usable(vectors, id_col, vector_col), usable(queries, id_col, vector_col)
+    sizes = rows.groupBy("length").agg(F.count("*").alias("rows"))
+    blocks = F.broadcast(sizes.join(asked.groupBy("length").agg(F.count("*").alias("queries")), "length").select(
+        "length", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("row_blocks"),
+        F.ceil(F.col("queries") / BLOCK_QUERIES).cast("int").alias("query_blocks")))
+
+    def learn(key: tuple, group: pa.Table) -> pa.Table:
+        order = np.lexsort((group["id"].to_numpy(), group["place"].to_numpy()))[:SAMPLE_ROWS]
+        known = unit(matrix(group["vector"], key[0].as_py())[order])
         rotations = [learn_rotation(known, seed) for seed in range(WORDS)]
-        radius = learn_radius(known, rotations, k)
-
-    def search(group: pa.Table) -> pa.Table:
+        return pa.table({"length": pa.array([key[0].as_py()], pa.int32()), "rotations": [np.ravel(rotations)],
+                         "radius": pa.array([learn_radius(known, rotations, k)], pa.int32())})
+
+    # Hashes are spread evenly, so the lowest ones are found without sorting all rows.
+    low = (F.col("place") / 2.0 ** 64 + 0.5) * F.col("rows") < 2 * SAMPLE_ROWS
+    sample = (rows.withColumn("place", F.xxhash64("id")).join(F.broadcast(sizes), "length").where(low)
+              .dropDuplicates(["id", "length"]).select("length", "id", "place", "vector"))
+    learned = {r.length: (np.array(r.rotations).reshape(WORDS, r.length, -1), r.radius) for r in
+               sample.groupBy("length").applyInArrow(learn, "length int, rotations array<double>, radius int").collect()}
+
+    def search(key: tuple, group: pa.Table) -> pa.Table:
+        length = key[0].as_py()
+        rotations, radius = learned[length]
         asks = group["asks"].to_numpy()
         ids, own = group["id"].to_numpy(), matrix(group["vector"], length)
         ids, own, ask_ids, ask = ids[~asks], own[~asks], ids[asks], own[asks]
@@ -123,17 +133,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
                 best = np.lexsort((ids[at], -score))[:k]
                 found.append((np.full(len(best), query), ids[at][best], score[best]))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
-        return pa.table(dict(zip(("query_id", "id", "score"), columns)))
+        return pa.table({"length": np.full(len(columns[0]), length, np.int32),
+                         **dict(zip(("query_id", "id", "score"), columns))})
 
-    def dealt(frame: DataFrame, asks: bool, own: int, others: int) -> DataFrame:
-        block, every = F.pmod(F.xxhash64("id"), F.lit(max(own, 1))), F.explode(F.sequence(F.lit(0), F.lit(max(others, 1) - 1)))
+    def dealt(frame: DataFrame, asks: bool) -> DataFrame:
+        own, others = ("query_blocks", "row_blocks") if asks else ("row_blocks", "query_blocks")
+        block, every = F.pmod(F.xxhash64("id"), F.col(own)), F.explode(F.sequence(F.lit(0), F.col(others) - 1))
         names = ("asked", "answering") if asks else ("answering", "asked")
-        return frame.dropDuplicates(["id"]).select(
-            "id", "vector", F.lit(asks).alias("asks"), block.cast("int").alias(names[0]), every.alias(names[1]))
+        return frame.dropDuplicates(["id", "length"]).join(blocks, "length").select(
+            "length", "id", "vector", F.lit(asks).alias("asks"), block.cast("int").alias(names[0]), every.alias(names[1]))
 
-    met = dealt(rows, False, row_blocks, query_blocks).unionByName(dealt(asked, True, query_blocks, row_blocks))
-    found = met.groupBy("asked", "answering").applyInArrow(search, "query_id bigint, id bigint, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    found = (dealt(rows, False).unionByName(dealt(asked, True)).groupBy("length", "asked", "answering")
+             .applyInArrow(search, "length int, query_id bigint, id bigint, score double"))
+    order = Window.partitionBy("query_id", "length").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``(id, vector)`` of the rows that have a direction.
+    """``(id, vector, length)`` of the rows that have a direction.
 
     Left out are rows with a null id, and vectors that are null, empty, all
     zero, or hold a null or non-finite component.
@@ -17,13 +17,7 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     v = F.col("vector")
     good = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists(v, lambda x: x != 0)
     return (vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"))
-            .where(F.col("id").isNotNull() & good))
-
-
-def most_common_length(rows: DataFrame) -> int:
-    """The length that most vectors have (the smallest of several); 0 without any."""
-    top = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return top.n if top else 0
+            .where(F.col("id").isNotNull() & good).withColumn("length", F.size("vector")))
 
 
 def matrix(column: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:

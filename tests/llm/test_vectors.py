@@ -98,3 +98,20 @@ def test_pairs_at_the_limit_meet_at_every_table_size(length, vectors):
     assert np.prod([filters.missed(*pairs, part) for part in range(sets)]) < 1e-5
     rows = [row * sets * codewords ** 2 + number for row, number in map(filters.listed, pairs)]
     assert len(np.unique(np.intersect1d(*rows) // (sets * codewords ** 2))) == 2000
+
+
+def test_vectors_of_every_length_are_compared_with_their_like(table):
+    draw = np.random.default_rng(6)
+    many, few = _rows(3), np.repeat(draw.normal(size=(5, 100)), 2, axis=0).astype(np.float32)
+    few[1::2] *= 2
+    # Some ids stand for a short and a long vector.
+    rows = table([(i, v.tolist(), 0) for i, v in enumerate(many)] + [(i + 220, v.tolist(), 0) for i, v in enumerate(few)], SCHEMA)
+    got = {r.vec_id: r for r in near_duplicates(rows).collect()}
+    assert all((got[i].n_links, got[i].component_id) == (1, i - i % 2) for i in range(222, 230))
+    short = {r.vec_id: r.n_links for r in near_duplicates(rows.where("size(embedding) = 32")).collect()}
+    assert all(got[i].n_links == short[i] for i in range(220))
+    found = nearest(rows, rows.where("vec_id in (0, 221, 225)"), k=3).collect()
+    assert sorted((r.query_id, r.rank) for r in found) == [(q, n) for q, times in ((0, 1), (221, 2), (225, 1))
+                                                           for n in (1, 2, 3) for _ in range(times)]
+    first = {(r.query_id, r.vec_id) for r in found if r.rank == 1}
+    assert {(221, 220), (225, 224)} <= first
