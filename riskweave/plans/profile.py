@@ -344,11 +344,10 @@ USER_TOP_VALUES_SQL = (_top_sql("op_train", "op", OP_TOP_COLUMNS) + " UNION ALL
                        + _top_sql("txn_train", "txn", TXN_TOP_COLUMNS))
 
 
-def observed_brands(op: DataFrame, txn: DataFrame) -> list[str]:
-    """The brand vocabulary of both logs' events (bounded by the handset market)."""
+def observed_brands(op: DataFrame, txn: DataFrame) -> DataFrame:
+    """``(brand)``: every brand of both logs' events once."""
     both = events(op).select("device2").unionByName(events(txn).select("device2"))
-    rows = both.select(device_brand(F.col("device2")).alias("brand")).distinct().collect()
-    return sorted(r.brand for r in rows)
+    return both.select(device_brand(F.col("device2")).alias("brand")).distinct()
 
 
 @per_spine_user
@@ -360,21 +359,18 @@ def user_brand_shares(spark: SparkSession, data_dir: str,
     either population, so both get the same columns); a listed brand the user
     never used gets share 0.
     """
-    _, _, op, txn = _inputs(spark, data_dir, population)
+    _, users, op, txn = _inputs(spark, data_dir, population)
     if brands is None:
         train = Tables(spark, data_dir)
-        brands = observed_brands(train.op_train, train.txn_train)
+        listed = observed_brands(train.op_train, train.txn_train)
+    else:
+        listed = spark.createDataFrame([(b,) for b in brands], "brand string")
     rows = (op.select("UID", "device2").unionByName(txn.select("UID", "device2"))
             .select("UID", device_brand(F.col("device2")).alias("brand")))
     per_brand = rows.groupBy("UID", "brand").agg(F.count("*").alias("n"))
-    per_user = per_brand.groupBy("UID").agg(
-        F.map_from_entries(F.collect_list(F.struct("brand", "n"))).alias("_m"),
-        F.sum("n").alias("_rows"))
-    listed = F.array(*[F.lit(b) for b in brands]) if brands else F.array().cast("array<string>")
-    shares = F.transform(listed, lambda b: F.struct(
-        b.alias("brand"),
-        (F.coalesce(F.element_at("_m", b), F.lit(0)) / F.col("_rows")).alias("share")))
-    return per_user.select("UID", F.inline(shares))
+    per_user = only_users(per_brand.groupBy("UID").agg(F.sum("n").alias("_rows")), users)
+    return (per_user.crossJoin(listed).join(per_brand, ["UID", "brand"], "left")
+            .select("UID", "brand", (F.coalesce("n", F.lit(0)) / F.col("_rows")).alias("share")))
 
 
 USER_BRAND_SHARES_SQL = f"""

@@ -44,3 +44,21 @@ def test_models_are_counted_by_brand(spark):
     got = (profile.user_column_profile(spark, folder, brands=True)
            .filter("log = 'op' AND column = 'device2'").select("UID", "n_values", "n_distinct").toPandas())
     assert_frames_match(got, want, ["UID"])
+
+
+def test_brands_are_joined_and_not_part_of_the_plan(spark, capsys):
+    shares = profile.user_brand_shares(spark, data_dir("sf0.001"))
+    brands = {r.brand for r in shares.select("brand").distinct().collect()}
+    shares.explain(True)
+    plan = capsys.readouterr().out
+    assert "LEX624" in brands and "LEX624" not in plan
+
+
+def test_listed_brands_only(spark):
+    # "NOBODY" is made up: no user has it.
+    got = profile.user_brand_shares(spark, data_dir("sf0.001"), ["OPPO", "NOBODY"]).toPandas()
+    want = duck(data_dir("sf0.001")).execute(
+        f"SELECT UID, b.brand, share FROM (SELECT UID, share FROM ({profile.USER_BRAND_SHARES_SQL}) WHERE brand = 'OPPO') "
+        "CROSS JOIN (VALUES ('OPPO'), ('NOBODY')) b(brand)").df()
+    want.loc[want["brand"] == "NOBODY", "share"] = 0.0
+    assert_frames_match(got, want, ["UID", "brand"])
