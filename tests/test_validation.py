@@ -10,7 +10,7 @@ from riskweave.plans import validation
 from riskweave.sources.tables import Tables
 from tests.conftest import data_dir, duck
 
-SMALL = M.Preset(first_trees=6, max_depth=2, patience=2, least_gain=0.001, metric="logloss", weighted=False)
+SMALL = M.Preset(max_depth=2, patience=2, metric="logloss", weighted=False)
 
 
 def _users(table: str) -> set:
