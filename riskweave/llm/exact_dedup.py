@@ -24,7 +24,9 @@ from riskweave.streaming.jobs import read_stream
 
 ROCKSDB = {"spark.sql.streaming.stateStore.providerClass":
            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-           "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true"}
+           "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+           # Else every part of the state takes megabytes of disk before it holds anything.
+           "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
 #: Copies of one text that are compared in one task.
 SHARE_COPIES = 10_000
 
