@@ -42,8 +42,17 @@ def version_part(version: Column, n: int = 1) -> Column:
 def amount_text(amount: Column) -> Column:
     """An amount as text: its shortest round-trip decimal without an exponent, e.g. 100.0 or 0.0005."""
     text = amount.cast("string")
-    plain = F.regexp_replace(amount.cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
-    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+
+    def part(place: int) -> Column:
+        return F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", place)
+
+    exponent = part(4).cast("int")
+    digits = F.concat(part(2), F.when(part(3) == "0", "").otherwise(part(3)))
+    whole = F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, F.lit("0"))
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    return F.when(text.contains("E"), F.concat(part(1), F.when(exponent < 0, small).otherwise(large))).otherwise(text)
 
 
 def safe_ratio(num: Column, den: Column) -> Column:

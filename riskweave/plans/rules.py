@@ -123,15 +123,17 @@ SELECT merchant, rate, rank FROM ({MERCHANT_RISK_RANKING_SQL}) WHERE rank <= 50
 
 def override_job(spark: SparkSession, scores: DataFrame, users: DataFrame, table: str,
                  score_file: str | None = None) -> DataFrame:
-    """Load ``scores`` into a score table, then Tag 1 for ``users``, and return the table.
+    """Put ``scores`` into a score table by UID, then Tag 1 for those of ``users``; return their rows of the table.
 
-    Both steps write a whole version of the table. Every run replaces the table by its own scores and list: users who left
-    either since an earlier run do not linger. With ``score_file`` the table is
+    Each step writes a whole version of the table. Users without a score in
+    this run keep their row there; those of this run get its answer, whatever
+    an earlier list said of them. With ``score_file`` the returned rows are
     also written as a headered ``UID,Tag`` CSV folder.
     """
-    sinks.write_version(spark, scores.write, table)
-    sinks.write_version(spark, R.override_scores(sinks.current_scores(spark, table), users).write, table)
-    final = sinks.current_scores(spark, table)
+    current = sinks.upsert_scores(spark, table, scores)
+    hit = current.join(scores.select("UID"), "UID", "left_semi").join(users.select("UID"), "UID", "left_semi")
+    current = sinks.upsert_scores(spark, table, hit.withColumn("Tag", F.lit(1.0)))
+    final = current.join(scores.select("UID"), "UID", "left_semi")
     if score_file:
         sinks.write_scores(final, score_file)
     return final

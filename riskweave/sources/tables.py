@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskweave.sources.csv_records import csv_records
 from riskweave.sources.schemas import TABLES
 
 
@@ -31,19 +32,19 @@ def read_csv_table(spark: SparkSession, path: str, name: str, malformed: str | N
 
     Columns are matched by their header names and come back in declared order;
     files of one folder must agree in their header. Quoted texts may hold
-    commas, line breaks and doubled quotes, and white space is kept. CSV has
-    one empty marker, so empty text and null both read back as null. With
-    ``malformed``, a text column of that name holds each record that does not
-    fit the header or the types, and null for all others.
+    commas, line breaks and doubled quotes, and white space is kept; large
+    files are read by many tasks all the same. CSV has one empty marker, so
+    empty text and null both read back as null. With ``malformed``, a text
+    column of that name holds each record that does not fit the header or the
+    types, and null for all others.
     """
-    known = TABLES[name]
-    reader = spark.read.options(header=True, multiLine=True, escape='"', enforceSchema=False,
-                                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    schema = T.StructType([known[c] for c in reader.csv(path).columns])
-    if malformed:
-        schema = schema.add(malformed, T.StringType())
-        reader = reader.option("columnNameOfCorruptRecord", malformed)
-    return reader.schema(schema).csv(path).select(*known.names, *([malformed] if malformed else []))
+    known, bad = TABLES[name], malformed or "_malformed"
+    layout = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    header = spark.read.options(header=True, **layout).csv(path).columns
+    schema = T.StructType([known[c] for c in header]).add(bad, T.StringType())
+    rows = csv_records(spark, path).select(F.from_csv("record", schema.toDDL(), {
+        **layout, "columnNameOfCorruptRecord": bad}).alias("row"))
+    return rows.select(*(F.col("row")[c].alias(c) for c in [*known.names, *([malformed] if malformed else [])]))
 
 
 # The scoring population's tables, under the names of the training tables

@@ -1,8 +1,12 @@
 """Readers and sinks: CSV exports read back under the declared schemas, score tables upsert."""
 
+import csv
+
 from pyspark.sql import functions as F
 
 from riskweave.sources import sinks
+from riskweave.sources.csv_records import csv_records
+from riskweave.sources.schemas import OPERATIONS
 from riskweave.sources.tables import Tables, read_csv_table
 from tests.conftest import assert_frames_match, data_dir
 
@@ -21,6 +25,29 @@ def test_csv_round_trip(spark, tmp_path):
         assert_frames_match(back.toPandas(), want)
 
 
+def test_one_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    # Made-up operations whose texts hold line breaks, quotes and commas, one of them longer than several blocks.
+    texts = ["a", 'x "y", z', "one\ntwo", "\n\n", '"', "long\n" * 400, "b,c"] * 20
+    rows = [{"UID": i, "mode": text} for i, text in enumerate(texts)]
+    path = tmp_path / "op.csv"
+    with open(path, "w", newline="") as f:
+        writer = csv.DictWriter(f, OPERATIONS.names, lineterminator="\n")
+        writer.writeheader()
+        writer.writerows(rows)
+    keys = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "1"}
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    try:
+        records = csv_records(spark, str(path))
+        assert records.rdd.getNumPartitions() > 20
+        back = read_csv_table(spark, str(path), "op_train", "bad").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert sorted((r.UID, r.mode, r.bad) for r in back) == [(i, t, None) for i, t in enumerate(texts)]
+
+
 def test_score_table_upsert(spark, tmp_path):
     table = str(tmp_path / "scores")
     first = spark.createDataFrame([(1, 0.1), (2, 0.2)], "UID bigint, Tag double")
