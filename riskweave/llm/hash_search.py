@@ -129,7 +129,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
                     if len(at) >= k or reach >= 64 * WORDS:
                         break
                     reach += 16
-                score = units[at] @ vector
+                # Row by row, so that equal vectors have equal scores to the last bit.
+                score = (units[at] * vector).sum(axis=1)
                 best = np.lexsort((ids[at], -score))[:k]
                 found.append((np.full(len(best), query), ids[at][best], score[best]))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]

@@ -115,3 +115,15 @@ def test_vectors_of_every_length_are_compared_with_their_like(table):
                                                            for n in (1, 2, 3) for _ in range(times)]
     first = {(r.query_id, r.vec_id) for r in found if r.rank == 1}
     assert {(221, 220), (225, 224)} <= first
+
+
+def test_copies_are_equally_near(table):
+    draw = np.random.default_rng(8)
+    vectors = draw.normal(size=(40, 24)).tolist() * 4
+    rows = table([(i, v) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    got = nearest(rows, rows, k=6).collect()
+    for query in range(160):
+        own = [(r.vec_id, r.score) for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == query]
+        copies = [i for i in range(query % 40, 160, 40) if i != query]
+        assert [i for i, _ in own[:3]] == copies and len({s for _, s in own[:3]}) == 1
+        assert own[3][0] < 40 and [i for i, _ in own[3:]] == [own[3][0] + 40 * k for k in range(3)]
