@@ -51,7 +51,11 @@ CUT_WORDS = frozenset(
     "recommended related replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe "
     "toolbar widget".split())
 #: With one of these, a class name tells what an element has or lacks, not what it is.
-OTHER_WORDS = frozenset("has have layout no non not open with without".split())
+OTHER_WORDS = frozenset("closed disabled enabled has have layout lazy no non not open with without".split())
+#: Sites also put these names on what lies around an article. Such an element, or a form, stays if it holds
+#: ``WRAPPED`` times as much text outside links as there is on the rest of the page.
+WRAPPER_WORDS = frozenset("banner menu search share sharing sidebar social toolbar widget".split())
+WRAPPED = 5
 #: Articles in elements of these names are other people's or other pages'.
 FOREIGN_WORDS = frozenset("comment comments disqus recommended related replies respond".split())
 #: Why an element is cut: for its class words alone, or for its name or a hidden state.
@@ -127,12 +131,15 @@ def _holders(marked: list[tuple[int, dict[int, frozenset[str]]]], empty: bool) -
 def read_page(html: str, kept: frozenset[int] = frozenset()) -> Page:
     """Blocks and subtrees of a page without its cut elements; broken markup is read as browsers do, roughly.
 
-    Elements that begin at the places ``kept`` are not cut for their words.
+    Elements that begin at the places ``kept`` are not cut for their words, nor for being forms.
     """
     page, words, digests = Page(), [], []
     open_: list[tuple[str, int, int, int]] = []  # name, cut, parts, first block
     worded: list[tuple[int, int, frozenset[str]]] = []  # depth, place and words of the open elements cut for their words
     marked: list[tuple[int, dict[int, frozenset[str]]]] = []
+    wrappers: dict[int, int] = {}  # place of each cut element that may lie around the article: text outside links in it
+    wrapper: tuple[int, int] | None = None  # depth and place of the one that is open
+    linked = False
 
     def flush() -> None:
         block = " ".join(references.unescape("".join(words)).split())
@@ -153,12 +160,17 @@ def read_page(html: str, kept: frozenset[int] = frozenset()) -> Page:
 
     at = 0
     for token in _TOKEN.finditer(html):
-        if token.start() > at and not (open_ and open_[-1][1]):
-            words.append(html[at:token.start()])
+        if token.start() > at:
+            if not (open_ and open_[-1][1]):
+                words.append(html[at:token.start()])
+            elif wrapper and wrapper[0] < len(open_) and not linked:
+                wrappers[wrapper[1]] += len(html[at:token.start()].strip())
         at, name = token.end(), (token["name"] or "").lower()
         if name in INLINE:
             if name == "br":
                 words.append(" ")
+            elif name == "a":
+                linked = not token["end"]
             continue
         if not name:
             continue
@@ -176,16 +188,21 @@ def read_page(html: str, kept: frozenset[int] = frozenset()) -> Page:
             # Within an element that is cut for its words only, the page's article may still come.
             if above != FOR_ITSELF:
                 always, telling, own = _kind(name, token["rest"], within)
+                always = always and not (name == "form" and token.start() in kept)
                 if telling and token.start() not in kept:
                     worded.append((len(open_), token.start(), telling))
                 if own and not always:
                     marked.append((own, {place: w for _, place, w in worded}))
                 cut = FOR_ITSELF if always else FOR_WORDS if worded else 0
+                if cut and not above:
+                    wrapper = (len(open_), token.start()) if name == "form" or not always and telling <= WRAPPER_WORDS else None
+                    wrappers.update({wrapper[1]: 0} if wrapper else {})
             open_.append((name, cut, within | own, len(digests)))
     if not (open_ and open_[-1][1]):
         words.append(html[at:])
     close(0)
-    more = _holders(marked, not page.blocks) - kept
+    left = sum(map(len, page.blocks))
+    more = (_holders(marked, not page.blocks) | {place for place, size in wrappers.items() if size > WRAPPED * left}) - kept
     return read_page(html, kept | more) if more else page
 
 

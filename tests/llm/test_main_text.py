@@ -26,6 +26,19 @@ def test_an_element_around_the_article_is_kept():
     assert read_page('<aside><article>Aside</article></aside><p>Text</p>').text() == "Text"
 
 
+@pytest.mark.parametrize("around", [
+    '<form id="aspnetForm"><main><article>', '<div class="left-sidebar">', '<div class="menu-closed">',
+    '<div class="entry share-buttons-enabled">', '<form><div class="widget">', "<div class=skip-lazy>"])
+def test_an_element_around_most_of_the_text_is_kept(around):
+    page = f'<h1>Title</h1><nav>Home</nav>{around}<p>{"Long text. " * 30}</p><div class="share">Send</div>'
+    assert read_page(page).text().split("\n")[-1] == ("Long text. " * 30).strip()
+
+
+def test_links_and_comments_are_no_text_however_long():
+    links, reply = '<a href="/">Elsewhere on this site</a> ' * 90, "I do not agree at all. " * 90
+    assert read_page(f'<div class="sidebar">{links}</div><p>Text</p><div class="comments"><p>{reply}</p></div>').text() == "Text"
+
+
 def test_title_and_lead_beside_an_article_are_kept():
     assert read_page("<main><h1>Title</h1><p>Text</p><article>More</article></main><p>Else</p>").text() == "Title\nText\nMore"
     assert read_page("<main><header><h1>Title</h1></header><article>Text</article></main>").text() == "Title\nText"
