@@ -1,6 +1,8 @@
 """Collocations: phrases whose words keep company more often than their parts suggest.
 
-Every phrase of up to three words is counted. A task keeps its counts in a
+Words and pairs are counted first, then the phrases of three words whose pairs
+are both frequent; a Bloom filter of fixed size tells tasks which pairs are. It
+may let a rare one pass but never stops a frequent one. A task keeps its counts in a
 HAT-trie: a shallow trie over word numbers whose leaves are hash containers,
 which burst into a branch of smaller ones when they grow too large. When the
 trie is full, whole subtrees leave it as sorted runs. Runs are dealt out by
@@ -13,22 +15,30 @@ Words are split and lower-cased as bytes; nothing but ``A-Z`` changes.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskweave.session import checkpoint_root
 
 #: Phrases that a task holds at most, apart from those of the text it is reading.
-TRIE_PHRASES = 1_500_000
+TRIE_PHRASES = 1_000_000
 #: Phrases in a hash container before it bursts.
 CONTAINER_PHRASES = 8_192
 #: Bytes of text whose words are numbered at a time, and different words that a task numbers before it starts anew.
-PART_BYTES, TASK_WORDS = 1 << 21, 1 << 20
+PART_BYTES, TASK_WORDS = 1 << 21, 1 << 18
+#: Bits of the filter of frequent pairs.
+FILTER_BITS = 1 << 27
+#: Numbers of 64 such bits that travel together.
+PAGE = 1 << 12
 
 #: Bits of a word's number; three of them make the number of a phrase.
 WORD_BITS = 21
@@ -42,12 +52,54 @@ class Numbers(dict):
 
     def __init__(self):
         super().__init__({b"\n": 0})
+        self.digests = array("Q", [0])
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
+        self.digests.append(xxhash.xxh64_intdigest(word))
         return number
 
 
+class PairFilter:
+    """A Bloom filter of word pairs with two bits for each."""
+
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
+
+    @staticmethod
+    def places(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The bits of each pair of word digests, in two rows."""
+        mixed = (first * np.uint64(0x9E3779B97F4A7C15)) ^ (second + (first >> np.uint64(31)))
+        mixed *= np.uint64(0xC2B2AE3D27D4EB4F)
+        return np.stack([mixed >> np.uint64(32), mixed ^ (mixed >> np.uint64(29))]) % np.uint64(FILTER_BITS)
+
+    def holds(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        places = self.places(first, second)
+        return (self.bits[places >> np.uint64(6)] >> (places & np.uint64(63)) & np.uint64(1)).all(axis=0)
+
+    @classmethod
+    def of(cls, pairs: DataFrame) -> PairFilter:
+        """The filter that holds the pairs ``(first, second)``; only its bits reach the driver."""
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                words = [np.array([xxhash.xxh64_intdigest(w) for w in column.to_pylist()], np.uint64) for column in batch.columns]
+                places = np.unique(cls.places(*words))
+                yield pa.RecordBatch.from_pydict({"slot": (places >> np.uint64(6)).astype(np.int32),
+                                                  "bit": (np.uint64(1) << (places & np.uint64(63))).view(np.int64)})
+
+        def page(slots: pa.Table) -> pa.Table:
+            own = np.zeros(PAGE, np.int64)
+            own[slots["slot"].to_numpy() % PAGE] = slots["bits"].to_numpy()
+            return pa.table({"page": pa.array([slots["slot"][0].as_py() // PAGE], pa.int32()), "bits": [own.tobytes()]})
+
+        slots = pairs.mapInArrow(place, "slot int, bit bigint").groupBy("slot").agg(F.bit_or("bit").alias("bits"))
+        pages = slots.groupBy((F.col("slot") / PAGE).cast("int")).applyInArrow(page, "page int, bits binary").collect()
+        bits = np.zeros(FILTER_BITS // 64, np.uint64)
+        for row in pages:
+            bits[row.page * PAGE:(row.page + 1) * PAGE] = np.frombuffer(row.bits, np.uint64)
+        return cls(bits)
+
+
 class HatTrie:
     """Counts of phrases, keyed by phrase number; a branch holds phrases with the same leading words."""
 
@@ -59,19 +111,23 @@ class HatTrie:
         """Add counts of ``phrases`` (ascending, each once); returns how many of them are new."""
         leading = phrases >> self.shift & WORD
         starts = np.flatnonzero(np.diff(leading, prepend=-1))
-        new = 0
-        for word, start, end in zip(leading[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(phrases)]):
-            held = self.branches.setdefault(word, {})
-            if isinstance(held, HatTrie):
+        keys, values, new = phrases.tolist(), counts.tolist(), 0
+        for word, start, end in zip(leading[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(keys)]):
+            held = self.branches.get(word)
+            if held is None:
+                held = self.branches[word] = dict(zip(keys[start:end], values[start:end]))
+                new += len(held)
+            elif isinstance(held, HatTrie):
                 new += held.add(phrases[start:end], counts[start:end])
                 continue
-            before, known = len(held), held.get
-            for phrase, count in zip(phrases[start:end].tolist(), counts[start:end].tolist()):
-                held[phrase] = known(phrase, 0) + count
-            new += len(held) - before
+            else:
+                before, known = len(held), held.get
+                for phrase, count in zip(keys[start:end], values[start:end]):
+                    held[phrase] = known(phrase, 0) + count
+                new += len(held) - before
             if len(held) > CONTAINER_PHRASES and self.shift:
                 burst = self.branches[word] = HatTrie(3 - self.shift // WORD_BITS)
-                burst.add(*_sorted(held))
+                burst.add(*_sorted([held]))
         return new
 
     def containers(self) -> Iterator[dict[int, int]]:
@@ -81,29 +137,39 @@ class HatTrie:
             yield from held.containers() if isinstance(held, HatTrie) else [held]
 
 
-def _sorted(held: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    phrases = np.fromiter(held.keys(), np.int64, len(held))
+def _sorted(containers: list[dict[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The phrases of some containers in order, with their counts."""
+    phrases = np.fromiter(chain.from_iterable(containers), np.int64)
+    counts = np.fromiter(chain.from_iterable(c.values() for c in containers), np.int64, len(phrases))
     order = np.argsort(phrases)
-    return phrases[order], np.fromiter(held.values(), np.int64, len(held))[order]
-
-
-def phrase_numbers(words: np.ndarray, carried: int) -> np.ndarray:
-    """Numbers of all phrases that end in ``words`` after the first ``carried``."""
-    a, b, c = words, words[1:], words[2:]
-    one = a[carried:]
-    pair = a[:-1] << WORD_BITS | b
-    # Both words of a pair are real, and at least its last word is new.
-    two = np.where((a[:-1] > 0) & (b > 0), pair << WORD_BITS, 0)[max(carried - 1, 0):]
-    three = np.where((a[:-2] > 0) & (b[:-1] > 0) & (c > 0), pair[:-1] << WORD_BITS | c, 0)[max(carried - 2, 0):]
-    phrases = np.concatenate([one << 2 * WORD_BITS, two, three])
+    return phrases[order], counts[order]
+
+
+def short_phrases(words: np.ndarray, carried: int) -> np.ndarray:
+    """Numbers of all words after the first ``carried`` and of all pairs that end in one."""
+    pairs = np.where((words[:-1] > 0) & (words[1:] > 0), words[:-1] << 2 * WORD_BITS | words[1:] << WORD_BITS, 0)
+    phrases = np.concatenate([words[carried:] << 2 * WORD_BITS, pairs[max(carried - 1, 0):]])
     return phrases[phrases > 0]
 
 
+def long_phrases(words: np.ndarray, carried: int, digests: np.ndarray, known: PairFilter) -> np.ndarray:
+    """Numbers of the phrases of three words, both pairs of them ``known``, that end after the first ``carried`` words."""
+    own = digests[words]
+    pairs = (words[:-1] > 0) & (words[1:] > 0)
+    pairs[pairs] = known.holds(own[:-1][pairs], own[1:][pairs])
+    at = np.flatnonzero(pairs[:-1] & pairs[1:])
+    at = at[at >= carried - 2]
+    return words[at] << 2 * WORD_BITS | words[at + 1] << WORD_BITS | words[at + 2]
+
+
 class Counter:
-    """Counts phrases per language within bounded memory; what leaves the tries comes out as sorted runs."""
+    """Counts phrases per language within bounded memory; what leaves the tries comes out as sorted runs.
 
-    def __init__(self, most: int = TRIE_PHRASES):
-        self.most = most
+    Without ``known`` pairs it counts words and pairs, with them phrases of three words.
+    """
+
+    def __init__(self, known: PairFilter | None = None, most: int = TRIE_PHRASES):
+        self.known, self.most = known, most
         self._empty()
 
     def _empty(self) -> None:
@@ -118,13 +184,19 @@ class Counter:
             end = len(text) if end < 0 else end
             words = carried + [w for w in text[start:end].replace(b"\n", b" \n ").split(b" ") if w]
             numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-            phrases, counts = np.unique(phrase_numbers(numbers, len(carried)), return_counts=True)
+            found = (long_phrases(numbers, len(carried), np.array(self.numbers.digests), self.known) if self.known
+                     else short_phrases(numbers, len(carried)))
+            phrases, counts = np.unique(found, return_counts=True)
             self.held += self.tries.setdefault(lang, HatTrie()).add(phrases, counts)
             self.words[lang] = self.words.get(lang, 0) + int(np.count_nonzero(numbers[len(carried):]))
             carried, start = words[-2:], end
             if self.held > self.most or len(self.numbers) > TASK_WORDS:
                 yield from self.run()
 
+    def count_all(self, texts: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
+        for lang, own in texts.items():
+            yield from self.count(lang, b"\n".join(own))
+
     def run(self) -> Iterator[pa.RecordBatch]:
         """All subtrees as sorted runs of phrases, and the words of each language; the tries are empty afterwards."""
         words = pc.cast(pa.array([None if w == b"\n" else w for w in self.numbers], pa.binary()),
@@ -132,46 +204,54 @@ class Counter:
         for lang, trie in self.tries.items():
             waiting, size = [], 0
             for held in trie.containers():
-                waiting.append(_sorted(held))
+                waiting.append(held)
                 size += len(held)
                 if size > 50_000:
-                    yield self._batch(lang, words, waiting)
+                    yield self._batch(lang, words, *_sorted(waiting))
                     waiting, size = [], 0
             if waiting:
-                yield self._batch(lang, words, waiting)
-            yield self._batch(lang, words, [(np.zeros(1, np.int64), np.array([self.words[lang]]))])
+                yield self._batch(lang, words, *_sorted(waiting))
+            if not self.known:
+                yield self._batch(lang, words, np.zeros(1, np.int64), np.array([self.words[lang]]))
         self._empty()
 
     @staticmethod
-    def _batch(lang: str, words: pa.Array, runs: list) -> pa.RecordBatch:
-        phrases, counts = (np.concatenate(c) for c in zip(*runs))
+    def _batch(lang: str, words: pa.Array, phrases: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         first, second, third = (words.take(pa.array(phrases >> WORD_BITS * k & WORD)) for k in (2, 1, 0))
         return pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases)), first, second, third, pa.array(counts)],
                                           names=["lang", "first", "second", "third", "count"])
 
 
-def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``(lang, first, second, third, count)``: occurrences of every phrase of one to three words.
+def phrase_counts(docs: DataFrame, least: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``(lang, first, second, third, count)``: every phrase of up to three words that occurs ``least`` times.
 
     Shorter phrases have null words at the end; the phrase without any stands
     for all words of its language. Null languages are ``und``, null texts have
     no words.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = Counter()
-        for batch in batches:
-            texts: dict[str, list[bytes]] = {}
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = texts.setdefault(lang, [])
-                own.append(text.as_buffer().to_pybytes())
-            for lang, own in texts.items():
-                yield from counter.count(lang, b"\n".join(own))
-        yield from counter.run()
-
+    checkpoint_root(docs.sparkSession)
     rows = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text")).where("text is not null")
-    runs = rows.mapInArrow(count, "lang string, first string, second string, third string, count bigint")
-    return (runs.repartition("lang", "first", "second").groupBy("lang", "first", "second", "third")
-            .agg(F.sum("count").alias("count")))
+
+    def counted(known: Broadcast | None) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counter, texts, size = Counter(known.value if known else None), {}, 0
+            for batch in batches:
+                for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    texts.setdefault(lang, []).append(text.as_buffer().to_pybytes())
+                    size += len(texts[lang][-1]) + 1
+                    if size > 2 * PART_BYTES:
+                        yield from counter.count_all(texts)
+                        texts, size = {}, 0
+            yield from counter.count_all(texts)
+            yield from counter.run()
+
+        runs = rows.mapInArrow(count, "lang string, first string, second string, third string, count bigint")
+        return (runs.repartition("lang", "first", "second").groupBy("lang", "first", "second", "third")
+                .agg(F.sum("count").alias("count")).where((F.col("count") >= least) | F.col("first").isNull()).checkpoint())
+
+    short = counted(None)
+    known = PairFilter.of(short.where("second is not null").select("first", "second"))
+    return short.unionByName(counted(docs.sparkSession.sparkContext.broadcast(known)))
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 10,
@@ -187,9 +267,8 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     in byte order. Documents are counted as often as they are given; without
     words there are no rows. Other columns are not carried.
     """
-    checkpoint_root(docs.sparkSession)
-    # Every part of a frequent phrase is frequent itself, so rare ones can go at once.
-    counts = phrase_counts(docs, text_col, lang_col).where((F.col("count") >= least) | F.col("first").isNull()).checkpoint()
+    # Every part of a frequent phrase is frequent itself, so nothing else is needed.
+    counts = phrase_counts(docs, least, text_col, lang_col)
     words = counts.where("first is null").select("lang", F.col("count").alias("n"))
     pair, rest = F.concat_ws(" ", "first", "second"), F.concat_ws(" ", "second", "third")
     named = counts.where("first is not null").withColumn("phrase", F.concat_ws(" ", pair, "third"))

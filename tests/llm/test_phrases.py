@@ -64,13 +64,26 @@ def test_collocations_match_a_plain_count(table, rng):
 def test_parts_of_a_text_share_phrases(rng, monkeypatch):
     monkeypatch.setattr(phrases, "PART_BYTES", 7)
     text = " ".join(rng.choice(["a", "bb", "ccc", "d.", "e"]) for _ in range(500)) + " end"
-    counter, found = phrases.Counter(most=50), Counter()
-    for batch in [*counter.count("en", text.encode()), *counter.run()]:
-        for row in batch.to_pylist():
-            found[tuple(w for w in (row["first"], row["second"], row["third"]) if w)] += row["count"]
+    every = phrases.PairFilter(np.full(phrases.FILTER_BITS // 64, 2 ** 64 - 1, np.uint64))
+    found = Counter()
+    for known in (None, every):
+        counter = phrases.Counter(known, most=20)
+        for batch in [*counter.count("en", text.encode()), *counter.run()]:
+            for row in batch.to_pylist():
+                found[tuple(w for w in (row["first"], row["second"], row["third"]) if w)] += row["count"]
     assert found == _counted([text])
 
 
+def test_filter_holds_its_pairs_and_few_others(table):
+    pairs = [(f"é{i % 50}", f"w{i}") for i in range(3000)]
+    known = phrases.PairFilter.of(table(pairs, "first string, second string"))
+
+    def held(pairs):
+        return known.holds(*(np.array([phrases.xxhash.xxh64_intdigest(p[k]) for p in pairs], np.uint64) for k in (0, 1)))
+
+    assert held(pairs).all() and held([(b, a) for a, b in pairs]).sum() < 5
+
+
 def test_no_documents_give_no_phrases(table):
     assert collocations(table([], "lang string, text string")).count() == 0
     assert collocations(table([("en", None), (None, " . ")], "lang string, text string")).count() == 0
