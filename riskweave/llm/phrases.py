@@ -1,9 +1,10 @@
 """Collocations: phrases whose words keep company more often than their parts suggest.
 
-Words and pairs are counted first, then the phrases of three words whose pairs
-are both frequent; a Bloom filter of fixed size tells tasks which pairs are. It
-may let a rare one pass but never stops a frequent one. A task keeps its counts in a
-HAT-trie: a shallow trie over word numbers whose leaves are hash containers,
+Most pairs of words are rare, so digests of pairs are counted first, which take
+little room on their way. Words, frequent pairs and the phrases of three words
+whose pairs are both frequent are counted after that; a Bloom filter of fixed size
+tells tasks which pairs are. It may let a rare one pass but never stops a frequent
+one. A task keeps its counts in a HAT-trie: a shallow trie over word numbers whose leaves are hash containers,
 which burst into a branch of smaller ones when they grow too large. When the
 trie is full, whole subtrees leave it as sorted runs. Runs are dealt out by
 language and the first two words and merged there, so a very common first word
@@ -60,30 +61,32 @@ class Numbers(dict):
         return number
 
 
+def pair_digests(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number for each pair of word digests."""
+    return ((first * np.uint64(0x9E3779B97F4A7C15)) ^ (second + (first >> np.uint64(31)))) * np.uint64(0xC2B2AE3D27D4EB4F)
+
+
 class PairFilter:
-    """A Bloom filter of word pairs with two bits for each."""
+    """A Bloom filter of digests of word pairs with two bits for each."""
 
     def __init__(self, bits: np.ndarray):
         self.bits = bits
 
     @staticmethod
-    def places(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """The bits of each pair of word digests, in two rows."""
-        mixed = (first * np.uint64(0x9E3779B97F4A7C15)) ^ (second + (first >> np.uint64(31)))
-        mixed *= np.uint64(0xC2B2AE3D27D4EB4F)
-        return np.stack([mixed >> np.uint64(32), mixed ^ (mixed >> np.uint64(29))]) % np.uint64(FILTER_BITS)
-
-    def holds(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        places = self.places(first, second)
+    def places(pairs: np.ndarray) -> np.ndarray:
+        """The bits of each pair, in two rows."""
+        return np.stack([pairs >> np.uint64(32), pairs ^ (pairs >> np.uint64(29))]) % np.uint64(FILTER_BITS)
+
+    def holds(self, pairs: np.ndarray) -> np.ndarray:
+        places = self.places(pairs)
         return (self.bits[places >> np.uint64(6)] >> (places & np.uint64(63)) & np.uint64(1)).all(axis=0)
 
     @classmethod
     def of(cls, pairs: DataFrame) -> PairFilter:
-        """The filter that holds the pairs ``(first, second)``; only its bits reach the driver."""
+        """The filter that holds the digests in the only column of ``pairs``; only its bits reach the driver."""
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                words = [np.array([xxhash.xxh64_intdigest(w) for w in column.to_pylist()], np.uint64) for column in batch.columns]
-                places = np.unique(cls.places(*words))
+                places = np.unique(cls.places(batch.column(0).to_numpy().view(np.uint64)))
                 yield pa.RecordBatch.from_pydict({"slot": (places >> np.uint64(6)).astype(np.int32),
                                                   "bit": (np.uint64(1) << (places & np.uint64(63))).view(np.int64)})
 
@@ -145,27 +148,32 @@ def _sorted(containers: list[dict[int, int]]) -> tuple[np.ndarray, np.ndarray]:
     return phrases[order], counts[order]
 
 
-def short_phrases(words: np.ndarray, carried: int) -> np.ndarray:
-    """Numbers of all words after the first ``carried`` and of all pairs that end in one."""
-    pairs = np.where((words[:-1] > 0) & (words[1:] > 0), words[:-1] << 2 * WORD_BITS | words[1:] << WORD_BITS, 0)
-    phrases = np.concatenate([words[carried:] << 2 * WORD_BITS, pairs[max(carried - 1, 0):]])
-    return phrases[phrases > 0]
+def phrases_in(words: np.ndarray, carried: int, digests: np.ndarray, known: PairFilter | None) -> np.ndarray:
+    """Numbers of the phrases that end after the first ``carried`` words.
 
-
-def long_phrases(words: np.ndarray, carried: int, digests: np.ndarray, known: PairFilter) -> np.ndarray:
-    """Numbers of the phrases of three words, both pairs of them ``known``, that end after the first ``carried`` words."""
-    own = digests[words]
+    These are all pairs or, with ``known`` pairs, all words, the pairs that are
+    known, and the phrases of three words both pairs of which are.
+    """
     pairs = (words[:-1] > 0) & (words[1:] > 0)
-    pairs[pairs] = known.holds(own[:-1][pairs], own[1:][pairs])
-    at = np.flatnonzero(pairs[:-1] & pairs[1:])
-    at = at[at >= carried - 2]
-    return words[at] << 2 * WORD_BITS | words[at + 1] << WORD_BITS | words[at + 2]
+    if known:
+        own = digests[words]
+        pairs[pairs] = known.holds(pair_digests(own[:-1][pairs], own[1:][pairs]))
+    two = np.flatnonzero(pairs)
+    two = two[two >= carried - 1]
+    found = [words[two] << 2 * WORD_BITS | words[two + 1] << WORD_BITS]
+    if known:
+        three = np.flatnonzero(pairs[:-1] & pairs[1:])
+        three = three[three >= carried - 2]
+        one = words[carried:]
+        found += [one[one > 0] << 2 * WORD_BITS,
+                  words[three] << 2 * WORD_BITS | words[three + 1] << WORD_BITS | words[three + 2]]
+    return np.concatenate(found)
 
 
 class Counter:
     """Counts phrases per language within bounded memory; what leaves the tries comes out as sorted runs.
 
-    Without ``known`` pairs it counts words and pairs, with them phrases of three words.
+    Without ``known`` pairs it counts digests of all pairs, with them phrases of up to three words.
     """
 
     def __init__(self, known: PairFilter | None = None, most: int = TRIE_PHRASES):
@@ -184,8 +192,7 @@ class Counter:
             end = len(text) if end < 0 else end
             words = carried + [w for w in text[start:end].replace(b"\n", b" \n ").split(b" ") if w]
             numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-            found = (long_phrases(numbers, len(carried), np.array(self.numbers.digests), self.known) if self.known
-                     else short_phrases(numbers, len(carried)))
+            found = phrases_in(numbers, len(carried), np.array(self.numbers.digests), self.known)
             phrases, counts = np.unique(found, return_counts=True)
             self.held += self.tries.setdefault(lang, HatTrie()).add(phrases, counts)
             self.words[lang] = self.words.get(lang, 0) + int(np.count_nonzero(numbers[len(carried):]))
@@ -211,12 +218,15 @@ class Counter:
                     waiting, size = [], 0
             if waiting:
                 yield self._batch(lang, words, *_sorted(waiting))
-            if not self.known:
+            if self.known:
                 yield self._batch(lang, words, np.zeros(1, np.int64), np.array([self.words[lang]]))
         self._empty()
 
-    @staticmethod
-    def _batch(lang: str, words: pa.Array, phrases: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    def _batch(self, lang: str, words: pa.Array, phrases: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        if not self.known:
+            own = np.array(self.numbers.digests)
+            pairs = pair_digests(own[phrases >> 2 * WORD_BITS], own[phrases >> WORD_BITS & WORD])
+            return pa.RecordBatch.from_pydict({"pair": pairs.view(np.int64), "count": counts})
         first, second, third = (words.take(pa.array(phrases >> WORD_BITS * k & WORD)) for k in (2, 1, 0))
         return pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases)), first, second, third, pa.array(counts)],
                                           names=["lang", "first", "second", "third", "count"])
@@ -232,26 +242,28 @@ def phrase_counts(docs: DataFrame, least: int, text_col: str = "text", lang_col:
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text")).where("text is not null")
 
-    def counted(known: Broadcast | None) -> DataFrame:
+    def counted(keys: dict[str, str], known: Broadcast | None = None) -> DataFrame:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counter, texts, size = Counter(known.value if known else None), {}, 0
             for batch in batches:
                 for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    texts.setdefault(lang, []).append(text.as_buffer().to_pybytes())
-                    size += len(texts[lang][-1]) + 1
+                    # What is frequent in one language is frequent in all of them together.
+                    own = texts.setdefault(lang if known else "", [])
+                    own.append(text.as_buffer().to_pybytes())
+                    size += len(own[-1]) + 1
                     if size > 2 * PART_BYTES:
                         yield from counter.count_all(texts)
                         texts, size = {}, 0
             yield from counter.count_all(texts)
             yield from counter.run()
 
-        runs = rows.mapInArrow(count, "lang string, first string, second string, third string, count bigint")
-        return (runs.repartition("lang", "first", "second").groupBy("lang", "first", "second", "third")
-                .agg(F.sum("count").alias("count")).where((F.col("count") >= least) | F.col("first").isNull()).checkpoint())
+        runs = rows.mapInArrow(count, ", ".join(f"{k} {t}" for k, t in keys.items()) + ", count bigint")
+        return runs.repartition(*list(keys)[:3]).groupBy(*keys).agg(F.sum("count").alias("count"))
 
-    short = counted(None)
-    known = PairFilter.of(short.where("second is not null").select("first", "second"))
-    return short.unionByName(counted(docs.sparkSession.sparkContext.broadcast(known)))
+    known = PairFilter.of(counted({"pair": "bigint"}).where(F.col("count") >= least).select("pair"))
+    words = dict.fromkeys(("lang", "first", "second", "third"), "string")
+    counts = counted(words, docs.sparkSession.sparkContext.broadcast(known))
+    return counts.where((F.col("count") >= least) | F.col("first").isNull()).checkpoint()
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 10,

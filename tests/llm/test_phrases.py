@@ -65,23 +65,27 @@ def test_parts_of_a_text_share_phrases(rng, monkeypatch):
     monkeypatch.setattr(phrases, "PART_BYTES", 7)
     text = " ".join(rng.choice(["a", "bb", "ccc", "d.", "e"]) for _ in range(500)) + " end"
     every = phrases.PairFilter(np.full(phrases.FILTER_BITS // 64, 2 ** 64 - 1, np.uint64))
-    found = Counter()
-    for known in (None, every):
-        counter = phrases.Counter(known, most=20)
-        for batch in [*counter.count("en", text.encode()), *counter.run()]:
-            for row in batch.to_pylist():
-                found[tuple(w for w in (row["first"], row["second"], row["third"]) if w)] += row["count"]
+    found, pairs = Counter(), Counter()
+    counter = phrases.Counter(every, most=20)
+    for batch in [*counter.count("en", text.encode()), *counter.run()]:
+        for row in batch.to_pylist():
+            found[tuple(w for w in (row["first"], row["second"], row["third"]) if w)] += row["count"]
     assert found == _counted([text])
+    counter = phrases.Counter(most=20)
+    for batch in [*counter.count("", text.encode()), *counter.run()]:
+        pairs.update({row["pair"] % 2 ** 64: row["count"] for row in batch.to_pylist()})
+    two = {p: n for p, n in found.items() if len(p) == 2}
+    assert pairs == dict(zip(_digests(list(two)).tolist(), two.values()))
 
 
-def test_filter_holds_its_pairs_and_few_others(table):
-    pairs = [(f"é{i % 50}", f"w{i}") for i in range(3000)]
-    known = phrases.PairFilter.of(table(pairs, "first string, second string"))
+def _digests(pairs):
+    return phrases.pair_digests(*(np.array([phrases.xxhash.xxh64_intdigest(p[k]) for p in pairs], np.uint64) for k in (0, 1)))
 
-    def held(pairs):
-        return known.holds(*(np.array([phrases.xxhash.xxh64_intdigest(p[k]) for p in pairs], np.uint64) for k in (0, 1)))
 
-    assert held(pairs).all() and held([(b, a) for a, b in pairs]).sum() < 5
+def test_filter_holds_its_pairs_and_few_others(table):
+    pairs = [(f"é{i % 50}", f"w{i}") for i in range(3000)]
+    known = phrases.PairFilter.of(table([(int(d),) for d in _digests(pairs).view(np.int64)], "pair bigint"))
+    assert known.holds(_digests(pairs)).all() and known.holds(_digests([(b, a) for a, b in pairs])).sum() < 5
 
 
 def test_no_documents_give_no_phrases(table):
