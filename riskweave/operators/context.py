@@ -28,15 +28,22 @@ Plan shape, chosen for scale:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 INNER_STATS = ["count", "nd", "nulls", "std", "max", "min", "sum", "mean"]
 
 
-def long_pairs(rows: DataFrame, pairs: list[tuple[str, str]], value_type: str = "string") -> DataFrame:
+def key_value(key: str, apart: Column | None = None) -> Column:
+    """The text of a key's value, led by what keeps populations ``apart`` if there are several."""
+    text = F.col(key).cast("string")
+    return (text if apart is None else F.concat(apart.cast("string"), F.lit(":"), text)).alias("kv")
+
+
+def long_pairs(rows: DataFrame, pairs: list[tuple[str, str]], value_type: str = "string",
+               apart: Column | None = None) -> DataFrame:
     """(UID, key, kv, column, value) for every row and (key, column) pair with a non-null key."""
-    structs = [F.struct(F.lit(k).alias("key"), F.col(k).cast("string").alias("kv"),
+    structs = [F.struct(F.lit(k).alias("key"), key_value(k, apart),
                         F.lit(c).alias("column"), F.col(c).cast(value_type).alias("value"))
                for k, c in pairs]
     return (rows.select("UID", F.inline(F.array(*structs)))
@@ -44,10 +51,10 @@ def long_pairs(rows: DataFrame, pairs: list[tuple[str, str]], value_type: str =
 
 
 def inner_stats(rows: DataFrame, pairs: list[tuple[str, str]], value_type: str = "string",
-                stats: list[str] | None = None) -> DataFrame:
+                stats: list[str] | None = None, apart: Column | None = None) -> DataFrame:
     """Per (key, kv, column): the requested inner statistics of ``value``."""
     stats = stats or ["count", "nd"]
-    cells = long_pairs(rows, pairs, value_type)
+    cells = long_pairs(rows, pairs, value_type, apart)
     known = F.col("value").isNotNull()
     if set(stats) <= {"count", "nd", "nulls"}:
         counted = cells.groupBy("key", "kv", "column", "value").agg(F.count("*").alias("r"))
@@ -63,9 +70,10 @@ def inner_stats(rows: DataFrame, pairs: list[tuple[str, str]], value_type: str =
     return counted.groupBy("key", "kv", "column").agg(*[aggs[s].cast("double").alias(s) for s in stats])
 
 
-def user_keys(rows: DataFrame, keys: list[str], users: DataFrame | None = None) -> DataFrame:
+def user_keys(rows: DataFrame, keys: list[str], users: DataFrame | None = None,
+              apart: Column | None = None) -> DataFrame:
     """(UID, key, kv, n): how many of a user's events carry each key value."""
-    structs = [F.struct(F.lit(k).alias("key"), F.col(k).cast("string").alias("kv")) for k in keys]
+    structs = [F.struct(F.lit(k).alias("key"), key_value(k, apart)) for k in keys]
     out = (rows.select("UID", F.inline(F.array(*structs)))
            .filter(F.col("kv").isNotNull())
            .groupBy("UID", "key", "kv").agg(F.count("*").alias("n")))
@@ -138,16 +146,17 @@ def outer_std(weights: DataFrame, inner: DataFrame, stats: list[str], suffix: st
 
 def key_context(rows: DataFrame, pairs: list[tuple[str, str]], stats: list[str],
                 users: DataFrame | None = None, value_type: str = "string",
-                outer: str = "mean", hot_users: int = HOT_USERS) -> DataFrame:
+                outer: str = "mean", hot_users: int = HOT_USERS, apart: Column | None = None) -> DataFrame:
     """The full pattern: inner statistics per key value, outer statistic per user.
 
     ``rows`` are the events of one log for all users (inner statistics are
-    population-wide); ``users`` limits the output to a spine.
+    population-wide); ``users`` limits the output to a spine. With several
+    populations in ``rows``, ``apart`` tells them apart, and each is its own context.
     Returns (UID, key, column, <stat>_<outer>...).
     """
-    inner = inner_stats(rows, pairs, value_type, stats)
+    inner = inner_stats(rows, pairs, value_type, stats, apart)
     keys = list(dict.fromkeys(k for k, _ in pairs))
-    weights = user_keys(rows, keys, users)
+    weights = user_keys(rows, keys, users, apart)
     if outer == "mean":
         return outer_mean(weights, inner, stats, hot_users=hot_users)
     return outer_std(weights, inner, stats, hot_users=hot_users)

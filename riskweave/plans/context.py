@@ -96,7 +96,7 @@ def entity_context_op(spark: SparkSession, data_dir: str, population: str = "tra
     and categories the user's operations touch."""
     t = Tables(spark, data_dir, population)
     out = key_context(events(t.op_train), _pairs(OP_ENTITY_KEYS, OP_CATEGORIES),
-                      ["count", "nd"], spine(t.tag_train))
+                      ["count", "nd"], spine(t.tag_train), apart=t.apart)
     return out.select("UID", "key", "column", "count_mean", "nd_mean")
 
 
@@ -105,12 +105,12 @@ def entity_context_txn(spark: SparkSession, data_dir: str, population: str = "tr
     and devices the user's payments touch."""
     t = Tables(spark, data_dir, population)
     out = key_context(events(t.txn_train), _pairs(TXN_ENTITY_KEYS, TXN_CATEGORIES),
-                      ["count", "nd"], spine(t.tag_train))
+                      ["count", "nd"], spine(t.tag_train), apart=t.apart)
     return out.select("UID", "key", "column", "count_mean", "nd_mean")
 
 
-def _sharing(rows: DataFrame, keys: list[str], users: DataFrame) -> DataFrame:
-    out = key_context(rows, [(k, "UID") for k in keys], ["count", "nd"], users)
+def _sharing(t: Tables, rows: DataFrame, keys: list[str]) -> DataFrame:
+    out = key_context(rows, [(k, "UID") for k in keys], ["count", "nd"], spine(t.tag_train), apart=t.apart)
     return out.select("UID", "key", F.col("count_mean").alias("events_mean"),
                       F.col("nd_mean").alias("users_mean"))
 
@@ -119,14 +119,14 @@ def entity_sharing_op(spark: SparkSession, data_dir: str, population: str = "tra
     """Per labelled user: events and distinct users on the IPs, devices and categories
     of the user's operations."""
     t = Tables(spark, data_dir, population)
-    return _sharing(events(t.op_train), OP_ENTITY_KEYS, spine(t.tag_train))
+    return _sharing(t, events(t.op_train), OP_ENTITY_KEYS)
 
 
 def entity_sharing_txn(spark: SparkSession, data_dir: str, population: str = "train") -> DataFrame:
     """Per labelled user: payments and distinct users on the merchants, IPs and devices
     of the user's payments."""
     t = Tables(spark, data_dir, population)
-    return _sharing(events(t.txn_train), TXN_ENTITY_KEYS, spine(t.tag_train))
+    return _sharing(t, events(t.txn_train), TXN_ENTITY_KEYS)
 
 
 # --- time context ------------------------------------------------------------------
@@ -137,7 +137,7 @@ def time_context(spark: SparkSession, data_dir: str, population: str = "train")
     t = Tables(spark, data_dir, population)
     users = spine(t.tag_train)
     op, txn = _sessionized_logs(t, OP_TIME_COLUMNS, TXN_TIME_COLUMNS)
-    parts = [_with_log(key_context(rows, _pairs(TIME_KEYS, cols), ["count", "nd"], users), log)
+    parts = [_with_log(key_context(rows, _pairs(TIME_KEYS, cols), ["count", "nd"], users, apart=t.apart), log)
              for log, rows, cols in (("op", op, OP_TIME_COLUMNS), ("txn", txn, TXN_TIME_COLUMNS))]
     return _union(parts).select("UID", "log", "key", "column", "count_mean", "nd_mean")
 
@@ -149,7 +149,7 @@ def session_context(spark: SparkSession, data_dir: str, population: str = "train
     users = spine(t.tag_train)
     op, txn = _sessionized_logs(t, [], [])
     parts = [_with_log(key_context(rows, [(k, "period") for k in SESSION_KEYS],
-                                   ["count", "nd"], users), log)
+                                   ["count", "nd"], users, apart=t.apart), log)
              for log, rows in (("op", op), ("txn", txn))]
     return _union(parts).select("UID", "log", "key", "count_mean", "nd_mean")
 
@@ -165,7 +165,7 @@ def entity_time_context(spark: SparkSession, data_dir: str, population: str = "t
     t = Tables(spark, data_dir, population)
     op, _ = _sessionized_logs(t, OP_TIME_KEYS, [])
     out = key_context(op, _pairs(OP_TIME_KEYS, TIME_MEASURES),
-                      ["std", "nd", "max", "min", "sum", "mean"], spine(t.tag_train), "double")
+                      ["std", "nd", "max", "min", "sum", "mean"], spine(t.tag_train), "double", apart=t.apart)
     out = (out.withColumnRenamed("column", "measure")
            .withColumnRenamed("mean_mean", "avg_mean"))
     out = _blank_slots(out, ["max_mean", "min_mean", "sum_mean", "avg_mean"])
@@ -185,7 +185,7 @@ def numeric_context(spark: SparkSession, data_dir: str, population: str = "train
     t = Tables(spark, data_dir, population)
     out = key_context(_numeric_rows(t), NUMERIC_PAIRS,
                       ["count", "nd", "std", "max", "min", "sum", "mean"],
-                      spine(t.tag_train), "double")
+                      spine(t.tag_train), "double", apart=t.apart)
     out = (out.withColumnRenamed("column", "measure")
            .withColumnRenamed("mean_mean", "avg_mean"))
     out = _blank_slots(out, ["max_mean", "min_mean", "sum_mean", "avg_mean"])
@@ -198,7 +198,7 @@ def context_dispersion(spark: SparkSession, data_dir: str, population: str = "tr
     user's payments (sample std, each payment counted once)."""
     t = Tables(spark, data_dir, population)
     out = key_context(_numeric_rows(t), NUMERIC_PAIRS, ["count", "nd", "std"],
-                      spine(t.tag_train), "double", outer="std")
+                      spine(t.tag_train), "double", outer="std", apart=t.apart)
     return out.select("UID", "key", F.col("column").alias("measure"), "count_std", "nd_std",
                       "std_std")
 
@@ -212,7 +212,7 @@ def null_context(spark: SparkSession, data_dir: str, population: str = "train")
     for log, rows, spec in (("txn", events(t.txn_train), TXN_NULL_PAIRS),
                             ("op", events(t.op_train), OP_NULL_PAIRS)):
         pairs = [(k, c) for k, cols in spec.items() for c in cols]
-        parts.append(_with_log(key_context(rows, pairs, ["nulls"], users), log))
+        parts.append(_with_log(key_context(rows, pairs, ["nulls"], users, apart=t.apart), log))
     return _union(parts).select("UID", "log", "key", "column", "nulls_mean")
 
 
@@ -223,8 +223,8 @@ def context_load_ratio(spark: SparkSession, data_dir: str, population: str = "tr
     users = spine(t.tag_train)
     op, txn = _sessionized_logs(t, ["mode"], ["channel"])
     keys = ["period", "hour_period_as"]
-    txn_load = key_context(txn, [(k, "channel") for k in keys], ["count"], users)
-    op_load = key_context(op, [(k, "mode") for k in keys], ["count"], users)
+    txn_load = key_context(txn, [(k, "channel") for k in keys], ["count"], users, apart=t.apart)
+    op_load = key_context(op, [(k, "mode") for k in keys], ["count"], users, apart=t.apart)
     grid = users.select("UID", F.explode(F.array(*[F.lit(k) for k in keys])).alias("key"))
     return (grid.join(txn_load.select("UID", "key", F.col("count_mean").alias("_txn")),
                       ["UID", "key"], "left")

@@ -13,8 +13,8 @@ Two families:
 * **context**: how crowded and varied the IPs, devices, merchants and time
   slots a user touches are, over all users of the same population.
 
-Training and scoring populations are computed separately (their days restart)
-and stacked with a ``split`` column. Users without events have their event
+Training and scoring populations go through one plan and come out with a
+``split`` column; neither counts in the other's context. Users without events have their event
 counts, which are 0, and no other rows; the model stage fills the rest.
 """
 
@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskweave.plans import context, logs, profile
+from riskweave.session import checkpoint_root
+from riskweave.sources.tables import SPLITS, split_and_user
 
 Block = Callable[..., DataFrame]
 
@@ -101,11 +103,15 @@ def family_features(spark: SparkSession, data_dir: str, family: str,
 
 
 def feature_table(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
-    """Both populations' features stacked: (split, UID, feature, value)."""
-    return (family_features(spark, data_dir, family, "train").withColumn("split", F.lit("train"))
-            .unionByName(family_features(spark, data_dir, family, "score")
-                         .withColumn("split", F.lit("score")))
-            .select("split", "UID", "feature", "value"))
+    """Features of both populations, planned once: (split, UID, feature, value)."""
+    return family_features(spark, data_dir, family, "both").select(*split_and_user(), "feature", "value")
+
+
+def stored_features(spark: SparkSession, data_dir: str, family: str) -> list[DataFrame]:
+    """(UID, feature, value) of the training and of the scoring population, computed once and stored."""
+    checkpoint_root(spark)
+    table = feature_table(spark, data_dir, family).checkpoint()
+    return [table.filter(F.col("split") == split).drop("split") for split in SPLITS]
 
 
 def profile_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

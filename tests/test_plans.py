@@ -1,6 +1,8 @@
 """Plan checks: no Python evaluation in batch jobs, filters and columns reach the scan,
 feature names are unique per user."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,3 +42,14 @@ def test_feature_names_unique_per_user(spark):
     dupes = table.groupBy("split", "UID", "feature").count().filter(F.col("count") > 1).count()
     assert dupes == 0
     assert table.filter(F.isnan("value") | F.col("value").isNull()).count() == 0
+
+
+def test_populations_planned_together_keep_their_own_context(spark, monkeypatch):
+    blocks = {name: features.CONTEXT_BLOCKS[name] for name in ("counts", "sharing_op", "session", "nullctx", "load")}
+    monkeypatch.setitem(features.FAMILIES, "context", blocks)
+    folder = data_dir("odd")
+    got = {(r.split, r.UID, r.feature): r.value for r in features.context_feature_table(spark, folder).collect()}
+    want = {(split, r.UID, r.feature): r.value for split in ("train", "score")
+            for r in features.family_features(spark, folder, "context", split).collect()}
+    assert len({split for split, _, _ in want}) == 2
+    assert got.keys() == want.keys() and all(math.isclose(got[k], v, rel_tol=1e-9) for k, v in want.items())
