@@ -53,3 +53,20 @@ def test_numeric_statistics_of_a_small_log(spark):
     assert "Window" not in got._jdf.queryExecution().executedPlan().toString()
     found = {r.kv: tuple(r)[3:] for r in got.collect()}
     assert found == {"m": (3.0, 2.0, 1.0, 3 ** 0.5, 4.0, 1.0, 6.0, 2.0), "n": (0.0, 0.0, 1.0, None, None, None, 0.0, None)}
+
+
+def test_repeated_values_of_a_user_leave_a_task_once(spark):
+    from riskweave.operators.context import by_user
+    # Made-up log: 40 users with one device and one address each, their 50 events scattered over 8 partitions.
+    rows = spark.range(2000).selectExpr("id % 40 AS UID", "concat('ip', id % 40) AS ip1", "concat('mac', id % 40) AS mac1")
+    clustered = by_user(rows.repartition(8), [("ip1", "mac1")])
+    tasks = clustered.selectExpr("UID", "spark_partition_id() AS task").distinct().count()
+    assert tasks == 40 and clustered.count() == 2000
+
+
+def test_context_counts_events_clustered_by_user(spark):
+    from riskweave.operators.context import key_context
+    rows = spark.createDataFrame([(1, "a", "m"), (2, "a", "n"), (2, "a", "n")], "UID bigint, ip1 string, mac1 string")
+    out = key_context(rows, [("ip1", "mac1")], ["count", "nd"])
+    assert "REBALANCE_PARTITIONS_BY_COL" in out._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in out.collect()} == {(1, "ip1", "mac1", 3.0, 2.0), (2, "ip1", "mac1", 3.0, 2.0)}
