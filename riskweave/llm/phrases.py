@@ -1,10 +1,10 @@
 """Collocations: phrases whose words keep company more often than their parts suggest.
 
-Most pairs of words are rare, so digests of pairs are counted first, which take
-little room on their way. Words, frequent pairs and the phrases of three words
-whose pairs are both frequent are counted after that; a Bloom filter of fixed size
-tells tasks which pairs are. It may let a rare one pass but never stops a frequent
-one. A task keeps its counts in a HAT-trie: a shallow trie over word numbers whose leaves are hash containers,
+Most words, pairs and phrases are rare, so only digests of them are counted at first, which
+take three bytes each on their way: pairs, then words and the phrases of three words
+whose pairs are both frequent. A Bloom filter of fixed size tells tasks which are frequent. It may let
+a rare one pass but never stops a frequent one; what passes is counted by its words.
+A task keeps those counts in a HAT-trie: a shallow trie over word numbers whose leaves are hash containers,
 which burst into a branch of smaller ones when they grow too large. When the
 trie is full, whole subtrees leave it as sorted runs. Runs are dealt out by
 language and the first two words and merged there, so a very common first word
@@ -32,11 +32,15 @@ from riskweave.session import checkpoint_root
 
 #: Phrases that a task holds at most, apart from those of the text it is reading.
 TRIE_PHRASES = 1_000_000
+#: Digests that a task holds at most, repeats included, apart from those of the text it is reading.
+TASK_DIGESTS = 4_000_000
 #: Phrases in a hash container before it bursts.
 CONTAINER_PHRASES = 8_192
 #: Bytes of text whose words are numbered at a time, and different words that a task numbers before it starts anew.
-PART_BYTES, TASK_WORDS = 1 << 21, 1 << 18
-#: Bits of the filter of frequent pairs.
+PART_BYTES, TASK_WORDS = 1 << 21, 1 << 19
+#: Bits of a digest, and those of them that travel; the leading ones say where to.
+DIGEST_BITS, SENT_BITS = 36, 24
+#: Bits of the filter of frequent phrases.
 FILTER_BITS = 1 << 27
 #: Numbers of 64 such bits that travel together.
 PAGE = 1 << 12
@@ -62,8 +66,9 @@ class Numbers(dict):
 
 
 def pair_digests(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One number for each pair of word digests."""
-    return ((first * np.uint64(0x9E3779B97F4A7C15)) ^ (second + (first >> np.uint64(31)))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    """One number for each pair of word digests; ``first`` may be pairs too, and ``second`` 0 for single words."""
+    mixed = ((first * np.uint64(0x9E3779B97F4A7C15)) ^ (second + (first >> np.uint64(31)))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return mixed >> np.uint64(64 - DIGEST_BITS)
 
 
 class PairFilter:
@@ -75,7 +80,10 @@ class PairFilter:
     @staticmethod
     def places(pairs: np.ndarray) -> np.ndarray:
         """The bits of each pair, in two rows."""
-        return np.stack([pairs >> np.uint64(32), pairs ^ (pairs >> np.uint64(29))]) % np.uint64(FILTER_BITS)
+        return np.stack([pairs, pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)]) % np.uint64(FILTER_BITS)
+
+    def __or__(self, other: PairFilter) -> PairFilter:
+        return PairFilter(self.bits | other.bits)
 
     def holds(self, pairs: np.ndarray) -> np.ndarray:
         places = self.places(pairs)
@@ -148,40 +156,38 @@ def _sorted(containers: list[dict[int, int]]) -> tuple[np.ndarray, np.ndarray]:
     return phrases[order], counts[order]
 
 
-def phrases_in(words: np.ndarray, carried: int, digests: np.ndarray, known: PairFilter | None) -> np.ndarray:
-    """Numbers of the phrases that end after the first ``carried`` words.
+def phrases_in(words: np.ndarray, carried: int, digests: np.ndarray,
+               known: PairFilter | None) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Where phrases start that end after the first ``carried`` words, and their digests, by number of words.
 
     These are all pairs or, with ``known`` pairs, all words, the pairs that are
     known, and the phrases of three words both pairs of which are.
     """
-    pairs = (words[:-1] > 0) & (words[1:] > 0)
-    if known:
-        own = digests[words]
-        pairs[pairs] = known.holds(pair_digests(own[:-1][pairs], own[1:][pairs]))
-    two = np.flatnonzero(pairs)
-    two = two[two >= carried - 1]
-    found = [words[two] << 2 * WORD_BITS | words[two + 1] << WORD_BITS]
+    own = digests[words]
+    two = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0))
+    found = {2: (two, pair_digests(own[two], own[two + 1]))}
     if known:
-        three = np.flatnonzero(pairs[:-1] & pairs[1:])
-        three = three[three >= carried - 2]
-        one = words[carried:]
-        found += [one[one > 0] << 2 * WORD_BITS,
-                  words[three] << 2 * WORD_BITS | words[three + 1] << WORD_BITS | words[three + 2]]
-    return np.concatenate(found)
+        two, pairs = found[2] = tuple(part[known.holds(found[2][1])] for part in found[2])
+        follows = np.flatnonzero(np.diff(two) == 1)
+        one, three = np.flatnonzero(words), two[follows]
+        found |= {1: (one, pair_digests(own[one], np.uint64(0))), 3: (three, pair_digests(pairs[follows], own[three + 2]))}
+    return {size: tuple(part[starts > carried - size] for part in (starts, of)) for size, (starts, of) in found.items()}
 
 
 class Counter:
-    """Counts phrases per language within bounded memory; what leaves the tries comes out as sorted runs.
+    """Counts phrases within bounded memory; what it has counted comes out as sorted runs.
 
-    Without ``known`` pairs it counts digests of all pairs, with them phrases of up to three words.
+    Without ``known`` phrases it counts digests of all pairs. With them it counts known phrases of up to
+    three words per language or, if not ``named``, digests of all words and of the phrases of three words with known pairs.
     """
 
-    def __init__(self, known: PairFilter | None = None, most: int = TRIE_PHRASES):
-        self.known, self.most = known, most
+    def __init__(self, known: PairFilter | None = None, most: int | None = None, named: bool = True):
+        self.known, self.named = known, named and known is not None
+        self.most = most or (TRIE_PHRASES if self.named else TASK_DIGESTS)
         self._empty()
 
     def _empty(self) -> None:
-        self.numbers, self.tries, self.words, self.held = Numbers(), {}, {}, 0
+        self.numbers, self.tries, self.words, self.digests, self.held = Numbers(), {}, {}, [], 0
 
     def count(self, lang: str, text: bytes) -> Iterator[pa.RecordBatch]:
         """Count the phrases of a text, some million words at a time."""
@@ -193,19 +199,34 @@ class Counter:
             words = carried + [w for w in text[start:end].replace(b"\n", b" \n ").split(b" ") if w]
             numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
             found = phrases_in(numbers, len(carried), np.array(self.numbers.digests), self.known)
-            phrases, counts = np.unique(found, return_counts=True)
-            self.held += self.tries.setdefault(lang, HatTrie()).add(phrases, counts)
-            self.words[lang] = self.words.get(lang, 0) + int(np.count_nonzero(numbers[len(carried):]))
+            if self.named:
+                self._add(lang, numbers, found)
+                self.words[lang] = self.words.get(lang, 0) + int(np.count_nonzero(numbers[len(carried):]))
+            else:
+                self.digests += [of for size, (_, of) in found.items() if size != 2 or not self.known]
+                self.held = sum(map(len, self.digests))
             carried, start = words[-2:], end
-            if self.held > self.most or len(self.numbers) > TASK_WORDS:
+            if self.held > self.most or self.named and len(self.numbers) > TASK_WORDS:
                 yield from self.run()
+            elif len(self.numbers) > TASK_WORDS:
+                self.numbers = Numbers()
+
+    def _add(self, lang: str, numbers: np.ndarray, found: dict[int, tuple[np.ndarray, np.ndarray]]) -> None:
+        phrases = []
+        for size, (starts, digests) in found.items():
+            starts = starts[self.known.holds(digests)]
+            phrases.append(sum(numbers[starts + k] << WORD_BITS * (2 - k) for k in range(size)))
+        self.held += self.tries.setdefault(lang, HatTrie()).add(*np.unique(np.concatenate(phrases), return_counts=True))
 
     def count_all(self, texts: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
         for lang, own in texts.items():
             yield from self.count(lang, b"\n".join(own))
 
     def run(self) -> Iterator[pa.RecordBatch]:
-        """All subtrees as sorted runs of phrases, and the words of each language; the tries are empty afterwards."""
+        """All digests, or all subtrees as sorted runs of phrases and the words of each language; nothing is held afterwards."""
+        if self.digests:
+            pairs, counts = np.unique(np.concatenate(self.digests), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"pair": pairs.view(np.int64), "count": counts})
         words = pc.cast(pa.array([None if w == b"\n" else w for w in self.numbers], pa.binary()),
                         options=pc.CastOptions(pa.string(), allow_invalid_utf8=True))
         for lang, trie in self.tries.items():
@@ -218,20 +239,34 @@ class Counter:
                     waiting, size = [], 0
             if waiting:
                 yield self._batch(lang, words, *_sorted(waiting))
-            if self.known:
-                yield self._batch(lang, words, np.zeros(1, np.int64), np.array([self.words[lang]]))
+            yield self._batch(lang, words, np.zeros(1, np.int64), np.array([self.words[lang]]))
         self._empty()
 
-    def _batch(self, lang: str, words: pa.Array, phrases: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        if not self.known:
-            own = np.array(self.numbers.digests)
-            pairs = pair_digests(own[phrases >> 2 * WORD_BITS], own[phrases >> WORD_BITS & WORD])
-            return pa.RecordBatch.from_pydict({"pair": pairs.view(np.int64), "count": counts})
+    @staticmethod
+    def _batch(lang: str, words: pa.Array, phrases: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         first, second, third = (words.take(pa.array(phrases >> WORD_BITS * k & WORD)) for k in (2, 1, 0))
         return pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases)), first, second, third, pa.array(counts)],
                                           names=["lang", "first", "second", "third", "count"])
 
 
+def packed(run: pa.RecordBatch, least: int) -> pa.RecordBatch:
+    """A sorted run of digests as one row for each of their leading bits; a digest is repeated up to ``least`` times."""
+    digests = np.repeat(run["pair"].to_numpy(), np.minimum(run["count"].to_numpy(), least))
+    shares = digests >> SENT_BITS
+    starts = np.flatnonzero(np.diff(shares, prepend=-1))
+    sent = np.ascontiguousarray(digests.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :SENT_BITS // 8])
+    ends = np.append(starts, len(digests)).astype(np.int32) * (SENT_BITS // 8)
+    blocks = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(sent)])
+    return pa.RecordBatch.from_arrays([pa.array(shares[starts].astype(np.int32)), blocks], names=["share", "digests"])
+
+
+def frequent(rows: pa.Table, least: int) -> pa.Table:
+    """The digests that occur ``least`` times in the packed rows of one share."""
+    sent = np.frombuffer(b"".join(rows["digests"].to_pylist()), np.uint8).reshape(-1, SENT_BITS // 8)
+    digests, counts = np.unique(np.pad(sent, ((0, 0), (0, 4 - SENT_BITS // 8))).view("<u4"), return_counts=True)
+    return pa.table({"pair": digests[counts >= least].astype(np.int64) | rows["share"][0].as_py() << SENT_BITS})
+
+
 def phrase_counts(docs: DataFrame, least: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``(lang, first, second, third, count)``: every phrase of up to three words that occurs ``least`` times.
 
@@ -242,27 +277,33 @@ def phrase_counts(docs: DataFrame, least: int, text_col: str = "text", lang_col:
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text")).where("text is not null")
 
-    def counted(keys: dict[str, str], known: Broadcast | None = None) -> DataFrame:
+    def runs(batches: Iterator[pa.RecordBatch], counter: Counter) -> Iterator[pa.RecordBatch]:
+        texts, size = {}, 0
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                # What is frequent in one language is frequent in all of them together.
+                own = texts.setdefault(lang if counter.named else "", [])
+                own.append(text.as_buffer().to_pybytes())
+                size += len(own[-1]) + 1
+                if size > 2 * PART_BYTES:
+                    yield from counter.count_all(texts)
+                    texts, size = {}, 0
+        yield from counter.count_all(texts)
+        yield from counter.run()
+
+    def known(pairs: Broadcast | None = None) -> PairFilter:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counter, texts, size = Counter(known.value if known else None), {}, 0
-            for batch in batches:
-                for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    # What is frequent in one language is frequent in all of them together.
-                    own = texts.setdefault(lang if known else "", [])
-                    own.append(text.as_buffer().to_pybytes())
-                    size += len(own[-1]) + 1
-                    if size > 2 * PART_BYTES:
-                        yield from counter.count_all(texts)
-                        texts, size = {}, 0
-            yield from counter.count_all(texts)
-            yield from counter.run()
-
-        runs = rows.mapInArrow(count, ", ".join(f"{k} {t}" for k, t in keys.items()) + ", count bigint")
-        return runs.repartition(*list(keys)[:3]).groupBy(*keys).agg(F.sum("count").alias("count"))
-
-    known = PairFilter.of(counted({"pair": "bigint"}).where(F.col("count") >= least).select("pair"))
-    words = dict.fromkeys(("lang", "first", "second", "third"), "string")
-    counts = counted(words, docs.sparkSession.sparkContext.broadcast(known))
+            return (packed(run, least) for run in runs(batches, Counter(pairs and pairs.value, named=False)))
+
+        shares = rows.mapInArrow(count, "share int, digests binary").groupBy("share")
+        return PairFilter.of(shares.applyInArrow(lambda share: frequent(share, least), "pair bigint"))
+
+    context = docs.sparkSession.sparkContext
+    pairs = known()
+    every = context.broadcast(pairs | known(context.broadcast(pairs)))
+    words = ["lang", "first", "second", "third"]
+    named = rows.mapInArrow(lambda batches: runs(batches, Counter(every.value)), " string, ".join(words) + " string, count bigint")
+    counts = named.repartition(*words[:3]).groupBy(*words).agg(F.sum("count").alias("count"))
     return counts.where((F.col("count") >= least) | F.col("first").isNull()).checkpoint()
 
 

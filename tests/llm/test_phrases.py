@@ -91,3 +91,16 @@ def test_filter_holds_its_pairs_and_few_others(table):
 def test_no_documents_give_no_phrases(table):
     assert collocations(table([], "lang string, text string")).count() == 0
     assert collocations(table([("en", None), (None, " . ")], "lang string, text string")).count() == 0
+
+
+def test_only_frequent_digests_are_found_and_known_words_travel():
+    counts = {7: 1, 9: 4, 1 << 30: 2, (1 << 36) - 1: 50}
+    run = phrases.pa.RecordBatch.from_pydict({"pair": list(counts), "count": list(counts.values())})
+    rows = phrases.pa.Table.from_batches([phrases.packed(run, 5)] * 2).to_pylist()
+    assert sum(len(r["digests"]) for r in rows) == 3 * 2 * (1 + 4 + 2 + 5)
+    found = [phrases.frequent(phrases.pa.Table.from_pylist([r for r in rows if r["share"] == share]), 5)["pair"].to_pylist()
+             for share in sorted({r["share"] for r in rows})]
+    assert found == [[9], [], [(1 << 36) - 1]]
+    none = phrases.Counter(phrases.PairFilter(np.zeros(phrases.FILTER_BITS // 64, np.uint64)))
+    assert [r for b in [*none.count("en", b"a b c"), *none.run()] for r in b.to_pylist()] == [
+        {"lang": "en", "first": None, "second": None, "third": None, "count": 3}]
