@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.clock import clock_time, minute_index
@@ -85,22 +85,37 @@ def attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     clocked = _clocked(t, PLACES)
+    return _changes(clocked).join(spine(t.tag_train), "UID", "left_semi")
+
+
+def _changes(clocked: DataFrame) -> DataFrame:
+    """Changes of every user's places per day and session; an event travels as one row, not one for each attribute."""
     values = [F.struct(F.lit(c).alias("attribute"), F.col(c).alias("value")) for c in PLACES]
     values += [F.struct(F.lit(f"geo{i}").alias("attribute"), F.nullif(F.substring("geo_code", i, 1), F.lit("")).alias("value"))
                for i in range(1, 5)]
-    seen = (clocked.select("UID", "day", "second", "minute_index", F.inline(F.array(*values)))
-            .where("value is not null").distinct())
     periods = minute_sessions(clocked).select("UID", "minute_index", "period")
-    rows = with_previous(seen.join(periods, ["UID", "minute_index"]), ["UID", "attribute"], ["second", "value"],
-                         ["day", "period", "value"])
-
-    def changes(unit: str, column: str) -> DataFrame:
-        changed = (F.col("previous")[column] == F.col(column)) & (F.col("previous.value") != F.col("value"))
-        return (rows.groupBy("UID", "attribute", column).agg(F.count_if(changed).alias("n"))
+    placed = (clocked.select("UID", "day", "second", "minute_index", *PLACES).join(periods, ["UID", "minute_index"])
+              .select("UID", "day", "second", "period", *PLACES))
+    # All that is done within a day needs no other shuffle than this one.
+    seen = (placed.distinct().repartition("UID", "day")
+            .select("UID", "day", "second", "period", F.inline(F.array(*values))).where("value is not null").distinct())
+    before = F.lag(F.struct("period", "value")).over(Window.partitionBy("UID", "day", "attribute").orderBy("second", "value"))
+    changed = F.col("before.value") != F.col("value")
+    moment = F.struct("second", "value")
+    parts = (seen.withColumn("before", before).groupBy("UID", "day", "attribute", "period")
+             .agg(F.count_if(changed).alias("in_day"), F.count_if(changed & (F.col("before.period") == F.col("period"))).alias("n"),
+                  F.min(moment)["value"].alias("first"), F.max(moment)["value"].alias("last")))
+    # A session that goes on after midnight has a part on each day.
+    last = F.lag(F.struct("period", "last")).over(Window.partitionBy("UID", "attribute").orderBy("day", "period"))
+    crossed = (F.col("before.period") == F.col("period")) & (F.col("before.last") != F.col("first"))
+    sessions = parts.withColumn("before", last).withColumn("n", F.col("n") + F.when(crossed, 1).otherwise(0))
+
+    def changes(unit: str, rows: DataFrame, column: str, n: str) -> DataFrame:
+        return (rows.groupBy("UID", "attribute", column).agg(F.sum(n).alias("n"))
                 .groupBy("UID", F.lit(unit).alias("unit"), "attribute")
                 .agg(F.max("n").alias("max"), F.min("n").alias("min"), F.avg("n").alias("mean"), F.median("n").alias("median")))
 
-    return changes("day", "day").union(changes("session", "period")).join(spine(t.tag_train), "UID", "left_semi")
+    return changes("day", parts, "day", "in_day").union(changes("session", sessions, "period", "n"))
 
 
 _CLOCKED_SQL = f"""
