@@ -70,3 +70,13 @@ def test_context_counts_events_clustered_by_user(spark):
     out = key_context(rows, [("ip1", "mac1")], ["count", "nd"])
     assert "REBALANCE_PARTITIONS_BY_COL" in out._jdf.queryExecution().executedPlan().toString()
     assert {tuple(r) for r in out.collect()} == {(1, "ip1", "mac1", 3.0, 2.0), (2, "ip1", "mac1", 3.0, 2.0)}
+
+
+def test_names_of_keys_and_columns_are_not_sent(spark):
+    from riskweave.operators.context import key_context
+    # Made-up log: an address with two devices, one of them used twice.
+    rows = spark.createDataFrame([(1, "a", "m"), (2, "a", "n"), (2, "a", "n")], "UID bigint, ip1 string, mac1 string")
+    out = key_context(rows, [("ip1", "mac1"), ("mac1", "ip1")], ["count", "nd"])
+    assert {tuple(r) for r in out.collect()} == {(1, "ip1", "mac1", 3.0, 2.0), (2, "ip1", "mac1", 3.0, 2.0),
+                                                 (1, "mac1", "ip1", 1.0, 1.0), (2, "mac1", "ip1", 2.0, 1.0)}
+    assert "struct(key, 0, kv, ip1#" in out._jdf.queryExecution().optimizedPlan().toString()
