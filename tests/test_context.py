@@ -80,3 +80,11 @@ def test_names_of_keys_and_columns_are_not_sent(spark):
     assert {tuple(r) for r in out.collect()} == {(1, "ip1", "mac1", 3.0, 2.0), (2, "ip1", "mac1", 3.0, 2.0),
                                                  (1, "mac1", "ip1", 1.0, 1.0), (2, "mac1", "ip1", 2.0, 1.0)}
     assert "struct(key, 0, kv, ip1#" in out._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_statistics_that_follow_from_others_are_not_sent(spark):
+    from riskweave.operators.context import inner_stats
+    rows = spark.createDataFrame([(1, "m", 1.0), (2, "m", 4.0)], "UID bigint, merchant string, bal double")
+    got = inner_stats(rows, [("merchant", "bal")], "double", ["count", "nd", "sum", "mean"])
+    assert "avg(" not in got._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in got.collect()] == [("merchant", "m", "bal", 2.0, 2.0, 5.0, 2.5)]
