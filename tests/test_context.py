@@ -88,3 +88,16 @@ def test_statistics_that_follow_from_others_are_not_sent(spark):
     got = inner_stats(rows, [("merchant", "bal")], "double", ["count", "nd", "sum", "mean"])
     assert "avg(" not in got._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in got.collect()] == [("merchant", "m", "bal", 2.0, 2.0, 5.0, 2.5)]
+
+
+def test_hex_identifiers_are_sent_as_bytes_and_stay_distinct(spark):
+    from riskweave.operators.context import key_context, shortened
+    # Made-up identifiers: hex digits, the same in capitals, the text that their bytes spell, an odd number of digits, others.
+    texts = ["4142434445464748", "6a6b", "6A6B", "jk", "ABCDEFGH", "a6b", "0a6b", "", "a6b\n", "é", "ff", None]
+    rows = spark.createDataFrame([(i, t, "m") for i, t in enumerate(texts)], "UID bigint, ip1 string, mac1 string")
+    sent = [r.b for r in shortened(rows, {"ip1"}).selectExpr("UID", "cast(ip1 AS binary) AS b").orderBy("UID").collect()]
+    assert len(set(map(str, sent))) == len(texts) and len(sent[0]) == 9 and sent[2] == b"6A6B" and sent[-1] is None
+    found = {(r.UID, r.key): (r.count_mean, r.nd_mean) for r in
+             key_context(rows, [("mac1", "ip1"), ("ip1", "mac1")], ["count", "nd"]).collect()}
+    known = len(texts) - 1
+    assert found == {(i, "mac1"): (known, known) for i in range(len(texts))} | {(i, "ip1"): (1, 1) for i in range(known)}
